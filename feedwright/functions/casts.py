@@ -36,10 +36,10 @@ def to_type(text: Column | str, data_type: DataType, dates: str = "exact") -> Co
     if isinstance(data_type, BooleanType):
         return to_boolean(t)
     if isinstance(data_type, TimestampNTZType):
-        ms = F.try_cast(t, "bigint")
+        ms = t.try_cast("bigint")
         return legacy_epoch_datetime(ms) if dates == "legacy" else epoch_datetime(ms)
     if isinstance(data_type, (IntegerType, LongType, DecimalType)):
-        return F.try_cast(t, data_type)
+        return t.try_cast(data_type)
     return t.cast(data_type)
 
 

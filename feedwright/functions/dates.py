@@ -32,7 +32,7 @@ def floor_div(a: Column, b: int) -> Column:
 
 
 def _plus_millis(ms: Column) -> Column:
-    return F.timestampadd("MILLISECOND", ms, F.expr(_EPOCH))
+    return F.timestamp_add("MILLISECOND", ms, F.expr(_EPOCH))
 
 
 def epoch_datetime(ms: Column | str) -> Column:
@@ -59,4 +59,4 @@ def legacy_epoch_datetime(ms: Column | str) -> Column:
 
 def millis_between(later: Column | str, earlier: Column | str) -> Column:
     """``later - earlier`` in whole milliseconds, for two ``TIMESTAMP_NTZ`` values."""
-    return F.timestampdiff("MILLISECOND", _col(earlier), _col(later))
+    return F.timestamp_diff("MILLISECOND", _col(earlier), _col(later))

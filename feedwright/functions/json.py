@@ -32,11 +32,23 @@ def strip_bom(text: Column | str) -> Column:
     return F.when(t.startswith(BOM), F.substring(t, 2, 1 << 30)).otherwise(t)
 
 
-def _wrapped(text: Column) -> Column:
-    # Parsing "[<text>]" checks in one pass that the line holds exactly one
-    # complete value: trailing text breaks the parse and a second value
-    # shows up as a second array element.
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+def wrapped_parse(text: Column | str) -> Column:
+    """Parse ``[<text>]`` into a VARIANT array, NULL when that is not JSON.
+
+    Wrapping checks in one parse that the line holds exactly one complete
+    value: trailing text breaks the parse, and a second value shows up as a
+    second array element.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
+
+
+def document_from_wrapped(text: Column | str, wrapped: Column | str) -> Column:
+    """The document inside a :func:`wrapped_parse` result, or NULL if the line is not valid."""
+    t, w = _col(text), _col(wrapped)
+    opens_container = F.btrim(t, F.lit(_JSON_BLANKS)).substr(1, 1).isin("{", "[")
+    # A missing second element reads as SQL NULL; a JSON null would not.
+    single = F.try_variant_get(w, "$[1]", "variant").isNull()
+    return F.when(opens_container & w.isNotNull() & single, F.try_variant_get(w, "$[0]", "variant"))
 
 
 def parse_document(text: Column | str) -> Column:
@@ -47,11 +59,7 @@ def parse_document(text: Column | str) -> Column:
     trailing text and objects that repeat a key are not valid. ``text`` should
     already have its byte-order mark removed (see :func:`strip_bom`).
     """
-    t = _col(text)
-    wrapped = _wrapped(t)
-    opens_container = F.btrim(t, F.lit(_JSON_BLANKS)).substr(1, 1).isin("{", "[")
-    single = F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1
-    return F.when(opens_container & single, F.try_variant_get(wrapped, "$[0]", "variant"))
+    return document_from_wrapped(text, wrapped_parse(text))
 
 
 def is_valid_document(text: Column | str) -> Column:

@@ -70,12 +70,16 @@ def cast_failure_rows(raw: DataFrame, spec: TableSpec, keep: Sequence[str], date
     """One row per row and checked field whose text is present but does not convert:
     ``keep`` columns, ``column_name``, ``raw_value``."""
     names = [f.name for f in spec.typed_fields if f.cast_checked]
-    failures = F.array(*[
-        F.when(cast_failed(F.col(n), to_type(F.col(n), spec.field(n).type, dates)),
-               F.struct(F.lit(n).alias("column_name"), F.col(n).alias("raw_value")))
-        for n in names])
-    return (raw.select(*keep, F.filter(failures, lambda x: x.isNotNull()).alias("_f"))
-            .select(*keep, F.inline("_f")))
+    # Flags first, in a plain projection (compiled, each path read once);
+    # then one generated row per field, filtered.
+    flagged = raw.select(*keep, *[F.col(n).alias(f"_r{i}") for i, n in enumerate(names)],
+                         *[cast_failed(F.col(n), to_type(F.col(n), spec.field(n).type, dates)).alias(f"_f{i}")
+                           for i, n in enumerate(names)])
+    entries = F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(f"_r{i}").alias("raw_value"),
+                                 F.col(f"_f{i}").alias("_failed"))
+                        for i, n in enumerate(names)])
+    return (flagged.select(*keep, F.inline(entries)).filter(F.col("_failed"))
+            .select(*keep, "column_name", "raw_value"))
 
 
 def receipt_item_elements(receipt_docs: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
