@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedwright.functions.json import json_scalar
 from feedwright.functions.text import fold
+from feedwright.plans import sql_fragments as sql
 from feedwright.operators.components import connected_components
 from feedwright.operators.keys import (
     candidate_keys,
@@ -110,3 +111,63 @@ def brand_collision_components(spark: SparkSession, feeds_dir: str) -> DataFrame
     sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
     return (labels.join(sizes, "component_id").filter(F.col("component_size") > 1)
             .select("brand_oid", "component_id", "component_size"))
+
+
+# Reference SQL (DuckDB) restating each job over the line tables, for tests.
+
+_BRAND_TEXTS = ("brand_texts AS (SELECT " + ", ".join(
+    f"{sql.scalar('doc', sql.BRAND_PATHS[c])} AS {c}" for c in ("brand_oid", "barcode", "brand_code"))
+    + " FROM staged_brands WHERE is_valid)")
+_BRAND_COLUMNS = "brand_oid, name, barcode, brand_code, category, category_code, cpg_oid, cpg_ref, is_top_brand"
+
+DUPLICATE_BRAND_IDS_SQL = sql.with_ctes(_BRAND_TEXTS) + f"""
+SELECT min(brand_oid) AS brand_oid, count(*) AS lines FROM brand_texts GROUP BY {sql.fold('brand_oid')} HAVING count(*) > 1
+"""
+
+BRAND_DEDUP_SAFETY_SQL = sql.with_ctes(sql.BRANDS) + f"""
+SELECT CAST(sum(l) AS BIGINT) AS valid_lines, count(*) AS distinct_ids, CAST(sum(r) AS BIGINT) AS distinct_rows,
+       CAST(sum(l) - sum(r) AS BIGINT) AS redundant_rows, count(*) FILTER (WHERE r > 1) AS conflicting_ids,
+       count(*) FILTER (WHERE r > 1) = 0 AS safe
+FROM (SELECT count(*) AS r, sum(lines) AS l FROM brands GROUP BY {sql.fold('brand_oid')})
+"""
+
+BRAND_BARCODE_FREQUENCY_SQL = sql.with_ctes(_BRAND_TEXTS) + f"""
+SELECT min(barcode) AS barcode, count(*) AS lines FROM brand_texts GROUP BY {sql.fold('barcode')}
+ORDER BY lines, barcode NULLS FIRST
+"""
+
+BRAND_CODE_PAIR_FREQUENCY_SQL = sql.with_ctes(_BRAND_TEXTS) + f"""
+SELECT min(barcode) AS barcode, min(brand_code) AS brand_code, count(*) AS lines FROM brand_texts
+GROUP BY {sql.fold('barcode')}, {sql.fold('brand_code')}
+ORDER BY lines, barcode NULLS FIRST, brand_code NULLS FIRST
+"""
+
+SHARED_BARCODE_BRANDS_SQL = sql.with_ctes(sql.BRANDS) + f"""
+SELECT {_BRAND_COLUMNS} FROM brands
+WHERE {sql.fold('barcode')} IN (SELECT {sql.fold('barcode')} FROM brands WHERE barcode IS NOT NULL
+                                GROUP BY 1 HAVING count(*) > 1)
+ORDER BY barcode, brand_oid
+"""
+
+BRAND_CANDIDATE_KEYS_SQL = sql.with_ctes(sql.BRANDS) + f"""
+SELECT key_name, rows, distinct_keys, rows = distinct_keys AS is_unique FROM (
+  SELECT 'brand_oid' AS key_name, count(*) AS rows, count(DISTINCT {{'k': {sql.fold('brand_oid')}}}) AS distinct_keys FROM brands
+  UNION ALL SELECT 'barcode', count(*), count(DISTINCT {{'k': {sql.fold('barcode')}}}) FROM brands
+  UNION ALL SELECT 'brand_code', count(*), count(DISTINCT {{'k': {sql.fold('brand_code')}}}) FROM brands
+  UNION ALL SELECT 'barcode,brand_code', count(*),
+                   count(DISTINCT {{'a': {sql.fold('barcode')}, 'b': {sql.fold('brand_code')}}}) FROM brands)
+"""
+
+BRANDS_BY_BARCODE_LIST_SQL = sql.with_ctes(sql.BRANDS) + f"""
+SELECT {_BRAND_COLUMNS} FROM brands
+WHERE {sql.fold('barcode')} IN ({', '.join(f"'{b.lower()}'" for b in PROBLEM_BARCODES)})
+ORDER BY barcode, brand_oid
+"""
+
+BRAND_CODE_CASE_COLLISIONS_SQL = sql.with_ctes(sql.BRANDS, sql.RECEIPTS, sql.ITEMS) + f"""
+SELECT {sql.fold('brand_code')} AS folded_code, count(DISTINCT brand_code) AS variants,
+       count(*) FILTER (WHERE src = 'b') AS brand_rows, count(*) FILTER (WHERE src = 'i') AS item_rows
+FROM (SELECT brand_code, 'b' AS src FROM brands UNION ALL SELECT brand_code, 'i' FROM items)
+WHERE brand_code IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT brand_code) > 1
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedwright.functions.json import list_length
 from feedwright.functions.text import conditional_key, fold
+from feedwright.plans import sql_fragments as sql
 from feedwright.operators.joins import flag_matches, lookup, match_coverage, unmatched_rows
 from feedwright.operators.profile import missing_profile
 from feedwright.plans.brands import brands
@@ -128,3 +129,82 @@ def brand_receipt_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
                  F.count(F.lit(1)).alias("items"),
                  F.sum("quantity").cast("bigint").alias("quantity_sum"),
                  F.sum("final_price").cast("decimal(20,2)").alias("spend_sum")))
+
+
+# Reference SQL (DuckDB) restating each job over the line tables, for tests.
+
+RECEIPT_ITEM_COUNT_SQL = sql.with_ctes(sql.RECEIPTS) + """
+SELECT CAST(COALESCE(sum(n), 0) AS BIGINT) AS items, count(*) FILTER (WHERE n > 0) AS receipts_with_items,
+       count(*) FILTER (WHERE n = 0) AS receipts_without_items
+FROM (SELECT CASE json_type(item_list) WHEN 'ARRAY' THEN json_array_length(item_list) WHEN 'OBJECT' THEN 1 ELSE 0 END AS n
+      FROM receipts)
+"""
+
+_EFFECTIVE = (f"CASE WHEN {sql.fold('review_reason')} = 'user_flagged' THEN flagged_barcode ELSE barcode END")
+
+ITEM_MISSING_PROFILE_SQL = sql.with_ctes(sql.RECEIPTS, sql.ITEMS) + f"""
+SELECT items, no_barcode, no_brand_code, no_both, no_effective_barcode,
+       CASE WHEN items > 0 THEN no_barcode / items END AS no_barcode_share,
+       CASE WHEN items > 0 THEN no_brand_code / items END AS no_brand_code_share,
+       CASE WHEN items > 0 THEN no_both / items END AS no_both_share,
+       CASE WHEN items > 0 THEN no_effective_barcode / items END AS no_effective_barcode_share
+FROM (SELECT count(*) AS items, count(*) FILTER (WHERE barcode IS NULL) AS no_barcode,
+             count(*) FILTER (WHERE brand_code IS NULL) AS no_brand_code,
+             count(*) FILTER (WHERE barcode IS NULL AND brand_code IS NULL) AS no_both,
+             count(*) FILTER (WHERE ({_EFFECTIVE}) IS NULL) AS no_effective_barcode
+      FROM items)
+"""
+
+ITEMS_MISSING_CODES_SQL = sql.with_ctes(sql.RECEIPTS, sql.ITEMS) + """
+SELECT line_id, item_pos, receipt_oid, description, review_reason FROM items WHERE barcode IS NULL AND brand_code IS NULL
+"""
+
+ITEM_EFFECTIVE_BARCODE_SQL = sql.with_ctes(sql.RECEIPTS, sql.ITEMS) + f"""
+SELECT line_id, item_pos, receipt_oid, barcode, flagged_barcode, review_reason, {_EFFECTIVE} AS effective_barcode FROM items
+"""
+
+_MATCH_BOTH = f"""EXISTS (SELECT 1 FROM brands b WHERE {sql.fold('b.barcode')} = {sql.fold('i.barcode')}
+                                              AND {sql.fold('b.brand_code')} = {sql.fold('i.brand_code')})"""
+
+ITEMS_UNMATCHED_BRAND_SQL = sql.with_ctes(sql.BRANDS, sql.RECEIPTS, sql.ITEMS) + f"""
+SELECT line_id, item_pos, barcode, brand_code, CAST(NULL AS VARCHAR) AS brand_barcode,
+       CAST(NULL AS VARCHAR) AS brand_brand_code, receipt_oid
+FROM items i WHERE NOT {_MATCH_BOTH}
+"""
+
+ITEM_BRAND_REFERENCE_SQL = sql.with_ctes(sql.BRANDS, sql.RECEIPTS, sql.ITEMS) + f"""
+SELECT line_id, item_pos, receipt_oid, {_MATCH_BOTH} AS brand_known FROM items i
+"""
+
+ITEMS_WITH_BRAND_SQL = sql.with_ctes(sql.BRANDS, sql.RECEIPTS, sql.ITEMS) + f"""
+SELECT i.line_id, i.item_pos, i.receipt_oid, i.barcode, i.brand_code, b.brand_oid, b.name AS brand_name, b.category
+FROM items i LEFT JOIN brands b
+  ON {sql.fold('b.barcode')} = {sql.fold('i.barcode')} AND {sql.fold('b.brand_code')} = {sql.fold('i.brand_code')}
+"""
+
+BRAND_RECEIPT_COUNTS_SQL = f"""
+SELECT brand_oid, min(brand_name) AS brand_name, count(DISTINCT lower(rtrim(receipt_oid))) AS receipts,
+       count(*) AS items, CAST(sum(quantity) AS BIGINT) AS quantity_sum, CAST(sum(final_price) AS DECIMAL(20, 2)) AS spend_sum
+FROM ({ITEMS_WITH_BRAND_SQL.replace("b.category", "b.category, i.quantity, i.final_price")}) WHERE brand_oid IS NOT NULL
+GROUP BY brand_oid
+"""
+
+
+def _coverage_sql(fold_text) -> str:
+    def key(alias: str, col: str) -> str:
+        return fold_text(f"{alias}.{col}")
+
+    def unmatched(cols: list[str]) -> str:
+        cond = " AND ".join(f"{key('b', c)} = {key('i', c)}" for c in cols)
+        return f"count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM brands b WHERE {cond}))"
+
+    sets = [("barcode,brand_code", ["barcode", "brand_code"]), ("barcode", ["barcode"]), ("brand_code", ["brand_code"])]
+    parts = [f"SELECT '{name}' AS key_set, count(*) AS items, {unmatched(cols)} AS unmatched FROM items i"
+             for name, cols in sets]
+    return (sql.with_ctes(sql.BRANDS, sql.RECEIPTS, sql.ITEMS)
+            + "SELECT key_set, items, unmatched, CASE WHEN items > 0 THEN unmatched / items END AS unmatched_share FROM ("
+            + " UNION ALL ".join(parts) + ")")
+
+
+BRAND_MATCH_COVERAGE_SQL = _coverage_sql(sql.fold)
+BRAND_MATCH_COVERAGE_BINARY_SQL = _coverage_sql(lambda e: e)

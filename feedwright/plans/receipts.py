@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedwright.functions.dates import epoch_datetime, legacy_epoch_datetime, millis_between
 from feedwright.functions.json import json_scalar, list_length
 from feedwright.functions.text import fold
+from feedwright.plans import sql_fragments as sql
 from feedwright.operators.aggregates import average_by_status
 from feedwright.operators.joins import flag_matches, keys_not_in
 from feedwright.operators.keys import candidate_keys, comparison_keys, dedup_safety, duplicate_keys
@@ -23,7 +24,7 @@ from feedwright.plans.loads import receipt_rows, user_rows
 from feedwright.plans.model import ITEM_LIST_PATH, RECEIPTS
 from feedwright.sources.feeds import RECEIPTS as RECEIPT_FEED
 from feedwright.sources.feeds import USERS as USER_FEED
-from feedwright.sources.feeds import Feeds
+from feedwright.sources.feeds import Feeds, stage, valid_documents
 from feedwright.sources.store import TableStore, export_csv
 
 # The statuses the business question compares.
@@ -128,9 +129,19 @@ def user_spend_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return flagged.select("user_oid", "receipts", "items", "spend_sum", "user_known")
 
 
+def average_spend(receipt_lines: DataFrame) -> DataFrame:
+    """Average total spent of ACCEPTED and of REJECTED receipts in a receipts line table.
+
+    Status compares folded; receipts without a total are left out; a status
+    with no such receipt gets 0.
+    """
+    rows = receipt_rows(valid_documents(stage(receipt_lines, RECEIPT_FEED)), keep=())
+    return average_by_status(rows, "status", "total_spent", SPEND_STATUSES)
+
+
 def average_spend_by_status(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Average total spent of ACCEPTED and of REJECTED receipts (0 when there are none)."""
-    return average_by_status(receipts(Feeds(spark, feeds_dir), keep=()), "status", "total_spent", SPEND_STATUSES)
+    return average_spend(Feeds(spark, feeds_dir).lines(RECEIPT_FEED))
 
 
 def export_average_spend_csv(spark: SparkSession, feeds_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -147,3 +158,69 @@ def approx_heavy_user_ids(spark: SparkSession, feeds_dir: str, share: float = 0.
     ids = docs.select(fold(json_scalar(F.col("doc"), "$.userId")).alias("user_oid")).filter(
         F.col("user_oid").isNotNull())
     return heavy_hitters(ids, "user_oid", share, count_name="approx_lines")
+
+
+# Reference SQL (DuckDB) restating each job over the line tables, for tests.
+
+DUPLICATE_RECEIPT_IDS_SQL = sql.with_ctes(sql.RECEIPTS) + f"""
+SELECT min(receipt_oid) AS receipt_oid, count(*) AS lines FROM receipts GROUP BY {sql.fold('receipt_oid')} HAVING count(*) > 1
+"""
+
+RECEIPT_STATUS_COUNTS_SQL = sql.with_ctes(sql.RECEIPTS) + f"""
+SELECT min(status) AS status, count(*) AS receipts, count(total_spent) AS with_total,
+       CAST(sum(total_spent) AS DECIMAL(20, 2)) AS spend_sum
+FROM receipts GROUP BY {sql.fold('status')}
+"""
+
+# Mean in whole micro-units, rounded half up with integer arithmetic.
+AVERAGE_SPEND_BY_STATUS_SQL = sql.with_ctes(sql.RECEIPTS) + f"""
+, sums AS (
+  SELECT {sql.fold('status')} AS s, CAST(sum(total_spent) * 100 AS HUGEINT) AS cents, count(total_spent) AS n
+  FROM receipts WHERE total_spent IS NOT NULL GROUP BY 1
+)
+SELECT d.status, CAST(COALESCE(CAST((2 * cents * 10000 + n) // (2 * n) AS DECIMAL(20, 0)) * CAST(0.000001 AS DECIMAL(7, 6)), 0)
+                      AS DECIMAL(14, 6)) AS avg_spend
+FROM (VALUES ('ACCEPTED', 'accepted'), ('REJECTED', 'rejected')) d(status, s) LEFT JOIN sums USING (s)
+"""
+
+_KNOWN_USERS = f"known AS (SELECT DISTINCT {sql.fold('user_oid')} AS k FROM users)"
+
+RECEIPTS_UNKNOWN_USER_SQL = sql.with_ctes(sql.USERS, sql.RECEIPTS, _KNOWN_USERS) + f"""
+SELECT line_id, receipt_oid, user_oid FROM receipts
+WHERE user_oid IS NOT NULL AND {sql.fold('user_oid')} NOT IN (SELECT k FROM known)
+"""
+
+RECEIPT_USER_REFERENCE_SQL = sql.with_ctes(sql.USERS, sql.RECEIPTS, _KNOWN_USERS) + f"""
+SELECT line_id, receipt_oid, user_oid, COALESCE({sql.fold('user_oid')} IN (SELECT k FROM known WHERE k IS NOT NULL), false)
+       AS user_known
+FROM receipts
+"""
+
+RECEIPT_DATE_CONVERSION_SQL = sql.with_ctes() + f"""
+SELECT line_id, receipt_oid, created_ms, epoch_ms(created_ms) AS created_exact,
+       {sql.legacy_ts('c')} AS created_legacy,
+       date_diff('millisecond', {sql.legacy_ts('c')}, epoch_ms(created_ms)) AS drift_ms
+FROM (SELECT line_id, {sql.scalar('doc', '$._id."$oid"')} AS receipt_oid, {sql.scalar('doc', '$.createDate."$date"')} AS c,
+             {sql.whole(sql.scalar('doc', '$.createDate."$date"'), 'BIGINT')} AS created_ms
+      FROM staged_receipts WHERE is_valid)
+"""
+
+RECEIPT_CANDIDATE_KEYS_SQL = sql.with_ctes(sql.RECEIPTS) + f"""
+SELECT key_name, rows, distinct_keys, rows = distinct_keys AS is_unique FROM (
+  SELECT 'receipt_oid' AS key_name, count(*) AS rows, count(DISTINCT {{'k': {sql.fold('receipt_oid')}}}) AS distinct_keys
+  FROM receipts
+  UNION ALL SELECT 'receipt_oid,modified_at', count(*),
+                   count(DISTINCT {{'a': {sql.fold('receipt_oid')}, 'b': modified_at}}) FROM receipts)
+"""
+
+USER_SPEND_SUMMARY_SQL = sql.with_ctes(sql.USERS, sql.RECEIPTS, _KNOWN_USERS) + f"""
+, per_line AS (
+  SELECT user_oid, total_spent,
+         CASE json_type(item_list) WHEN 'ARRAY' THEN json_array_length(item_list) WHEN 'OBJECT' THEN 1 ELSE 0 END AS n
+  FROM receipts
+)
+SELECT min(user_oid) AS user_oid, count(*) AS receipts, CAST(sum(n) AS BIGINT) AS items,
+       CAST(sum(total_spent) AS DECIMAL(20, 2)) AS spend_sum,
+       COALESCE({sql.fold('min(user_oid)')} IN (SELECT k FROM known WHERE k IS NOT NULL), false) AS user_known
+FROM per_line GROUP BY {sql.fold('user_oid')}
+"""
