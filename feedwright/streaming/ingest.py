@@ -40,11 +40,22 @@ def stream_root(spark: SparkSession, job: str, feeds_dir: str) -> str:
 
 def receipt_line_stream(spark: SparkSession, feeds_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The receipts line table as a stream of staged lines, one or more files per batch."""
-    schema = spark.read.parquet(f"{feeds_dir.rstrip('/')}/{LINE_TABLES[RECEIPT_FEED]}").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", LINE_TABLES[RECEIPT_FEED])
+    path = f"{feeds_dir.rstrip('/')}/{LINE_TABLES[RECEIPT_FEED]}"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return stage(reader.parquet(feeds_dir), RECEIPT_FEED)
+    if _is_directory(spark, path):
+        return stage(reader.parquet(path), RECEIPT_FEED)
+    # A line table landed as one file: watch its folder for files of that name.
+    return stage(reader.option("pathGlobFilter", LINE_TABLES[RECEIPT_FEED]).parquet(feeds_dir), RECEIPT_FEED)
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    matches = fs.globStatus(hadoop_path) or []
+    return len(matches) > 0 and all(m.isDirectory() for m in matches)
 
 
 def _run_to_sink(df: DataFrame, root: str, name: str) -> str:
