@@ -3,7 +3,7 @@
 Every load follows the same path:
 
 1. Build the batch from valid documents (invalid lines are set aside by
-   :mod:`feedwright.plans.audits` as rejects).
+   :func:`feedwright.plans.lines.invalid_feed_lines` as rejects).
 2. Give every row a dense surrogate id (:func:`feedwright.operators.surrogate.assign_ids`).
 3. Write the batch once, as an unpublished version of the table. This cuts the
    lineage: the JSON is parsed once, and the checks and any later read use the
@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions.casts import cast_failed, to_boolean
-from feedwright.operators.constraints import length_violations, missing_parents, null_violations, unique_violations
+from feedwright.functions.text import trimmed_length
+from feedwright.operators.constraints import missing_parents, unique_violations
 from feedwright.operators.keys import distinct_rows
 from feedwright.operators.surrogate import assign_ids
 from feedwright.plans.extract import CAST_ERRORS, convert, raw_fields, receipt_items_raw
@@ -98,19 +99,27 @@ class Batch:
         return self._written().count()
 
     def checks(self, parent: DataFrame | None = None) -> dict[str, int]:
-        """Violations per rule; ``parent`` holds the rows an enforced reference must find."""
+        """Violations per rule; ``parent`` holds the rows an enforced reference must find.
+
+        NOT NULL, width and conversion counts come from one aggregate over the
+        written batch; each unique key and the reference take one job each.
+        """
         written = self._written()
         spec = self.spec
+        counts = [F.count_if(F.col(c).isNull()) for c in spec.required]
+        counts += [F.count_if(trimmed_length(c) > w) for c, w in spec.widths.items()]
+        totals = written.agg(F.array(*counts or [F.lit(0)]).alias("_n"),
+                             F.coalesce(F.sum(CAST_ERRORS), F.lit(0)).alias("_cast")).first()
+        n_required = len(spec.required)
+        nulls = sum(totals["_n"][:n_required]) if n_required else 0
+        widths = sum(totals["_n"][n_required:]) if spec.widths else 0
         unique = sum(unique_violations(written, keys).count() for keys in spec.unique_keys)
-        nulls = null_violations(written, spec.required).agg(F.sum("violations")).first()[0] or 0
-        widths = length_violations(written, spec.widths).agg(F.sum("violations")).first()[0] or 0
-        casts = written.agg(F.sum(CAST_ERRORS)).first()[0] or 0
         reference = 0
         if spec.parent_key is not None:
             parents = parent if parent is not None else written.sparkSession.createDataFrame(
                 [], f"{spec.parent_key} string")
             reference = missing_parents(written, parents, spec.parent_key).count()
-        return {"unique": int(unique), "not_null": int(nulls), "width": int(widths), "cast": int(casts),
+        return {"unique": int(unique), "not_null": int(nulls), "width": int(widths), "cast": int(totals["_cast"]),
                 "reference": int(reference)}
 
 
