@@ -5,7 +5,9 @@ from feedwright.functions.dates import epoch_datetime, legacy_epoch_datetime, mi
 from feedwright.functions.json import (
     is_valid_document,
     json_list,
+    json_record,
     json_scalar,
+    json_scalars,
     list_length,
     list_shape,
     parse_document,
@@ -20,7 +22,9 @@ __all__ = [
     "fold",
     "is_valid_document",
     "json_list",
+    "json_record",
     "json_scalar",
+    "json_scalars",
     "legacy_epoch_datetime",
     "list_length",
     "list_shape",

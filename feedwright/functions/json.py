@@ -9,7 +9,10 @@ other functions navigate that binary value instead of re-parsing text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import re
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The byte-order mark that export tools put in front of the first line of a file.
@@ -26,6 +29,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def computed_once(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """``df`` plus ``value`` as column ``name``, evaluated exactly once per row.
+
+    The value is produced by a one-row generator. The optimizer never pushes a
+    filter beneath a generator's output, so later filters (including the ones
+    it infers for an unnest) read the stored value instead of repeating an
+    expensive parse or extraction.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def strip_bom(text: Column | str) -> Column:
     """Drop one leading byte-order mark, leaving the rest of the line unchanged."""
     t = _col(text)
@@ -72,6 +86,16 @@ def _is_container(doc: Column, path: str) -> Column:
             | F.try_variant_get(doc, path, "array<variant>").isNotNull())
 
 
+def _scalar_from_text(doc: Column, path: str, text: Column, max_chars: int | None) -> Column:
+    # A container reads as its JSON text; only text that looks like one needs
+    # the (rarer) container test.
+    looks_nested = text.startswith("{") | text.startswith("[")
+    scalar = F.when(looks_nested & _is_container(doc, path), F.lit(None)).otherwise(text)
+    if max_chars is not None:
+        scalar = F.when(F.length(scalar) <= max_chars, scalar)
+    return scalar
+
+
 def json_scalar(doc: Column | str, path: str, max_chars: int | None = SCALAR_MAX_CHARS) -> Column:
     """The scalar at ``path`` as text, like SQL's ``JSON_VALUE``.
 
@@ -80,13 +104,93 @@ def json_scalar(doc: Column | str, path: str, max_chars: int | None = SCALAR_MAX
     write keys that start with ``$`` in brackets: ``$._id['$oid']``.
     """
     d = _col(doc)
-    text = F.try_variant_get(d, path, "string")
-    # Only text that looks like a container needs the (rarer) container test.
-    looks_nested = text.startswith("{") | text.startswith("[")
-    scalar = F.when(looks_nested & _is_container(d, path), F.lit(None)).otherwise(text)
-    if max_chars is not None:
-        scalar = F.when(F.length(scalar) <= max_chars, scalar)
-    return scalar
+    return _scalar_from_text(d, path, F.try_variant_get(d, path, "string"), max_chars)
+
+
+_PATH_STEP = re.compile(r"\.([A-Za-z_][A-Za-z0-9_]*)|\['([^']*)'\]")
+
+
+def path_keys(path: str) -> tuple[str, ...]:
+    """The object keys along a path such as ``$.a.b`` or ``$._id['$oid']``."""
+    if not path.startswith("$"):
+        raise ValueError(f"a JSON path starts with $: {path!r}")
+    keys, pos = [], 1
+    while pos < len(path):
+        step = _PATH_STEP.match(path, pos)
+        if step is None:
+            raise ValueError(f"only object keys are supported in {path!r}")
+        keys.append(step.group(1) if step.group(1) is not None else step.group(2))
+        pos = step.end()
+    if not keys:
+        raise ValueError(f"the path names no key: {path!r}")
+    return tuple(keys)
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _record_type(tree: dict) -> str:
+    fields = [f"{_quoted(k)}:{'string' if sub is None else _record_type(sub)}" for k, sub in tree.items()]
+    return "struct<" + ",".join(fields) + ">"
+
+
+def record_type(paths: Mapping[str, str]) -> tuple[str, dict[str, tuple[str, ...]]]:
+    """The struct type (DDL) that reads every path as text, and each name's keys.
+
+    Paths whose keys clash (one path ends where another goes on) are left out
+    of the mapping; read those with :func:`json_scalar`.
+    """
+    tree: dict = {}
+    keys_of: dict[str, tuple[str, ...]] = {}
+    for name, path in paths.items():
+        keys = path_keys(path)
+        node, fits = tree, True
+        for k in keys[:-1]:
+            node = node.setdefault(k, {})
+            if node is None:
+                fits = False
+                break
+        if fits and isinstance(node, dict) and not isinstance(node.get(keys[-1], None), dict):
+            node[keys[-1]] = None
+            keys_of[name] = keys
+    return _record_type(tree), keys_of
+
+
+def json_record(doc: Column | str, paths: Mapping[str, str]) -> Column:
+    """The document read as a struct of text fields, one per distinct path, in one pass.
+
+    Use with :func:`scalars_from_record`; reading many fields this way visits
+    the document once instead of once per field.
+    """
+    ddl, keys_of = record_type(paths)
+    if not keys_of:
+        return F.lit(None)
+    return F.try_variant_get(_col(doc), "$", ddl)
+
+
+def scalars_from_record(doc: Column | str, record: Column | str, paths: Mapping[str, str],
+                        max_chars: int | None = SCALAR_MAX_CHARS) -> dict[str, Column]:
+    """Per name, the same value as ``json_scalar(doc, path, max_chars)``, taken from
+    a :func:`json_record` of the same paths."""
+    d, r = _col(doc), _col(record)
+    _, keys_of = record_type(paths)
+    out = {}
+    for name, path in paths.items():
+        if name not in keys_of:
+            out[name] = json_scalar(d, path, max_chars)
+            continue
+        text = r
+        for k in keys_of[name]:
+            text = text.getField(k)
+        out[name] = _scalar_from_text(d, path, text, max_chars)
+    return out
+
+
+def json_scalars(doc: Column | str, paths: Mapping[str, str],
+                 max_chars: int | None = SCALAR_MAX_CHARS) -> dict[str, Column]:
+    """:func:`json_scalar` for many paths at once, reading the document in one pass."""
+    return scalars_from_record(doc, json_record(doc, paths), paths, max_chars)
 
 
 def list_shape(doc: Column | str, path: str) -> Column:

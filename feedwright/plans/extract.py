@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions.casts import cast_failed, to_type
-from feedwright.functions.json import json_list, json_scalar
+from feedwright.functions.json import computed_once, json_list, json_record, json_scalar, scalars_from_record
 from feedwright.operators.joins import unnest
 from feedwright.plans.model import ITEM_LIST_PATH, RECEIPT_ITEMS, RECEIPTS, TableSpec
 
@@ -31,10 +31,18 @@ def field_text(doc: Column, spec: TableSpec, name: str) -> Column:
 
 def raw_fields(docs: DataFrame, spec: TableSpec, keep: Sequence[str] = ("line_id",),
                doc: str = "doc") -> DataFrame:
-    """``keep`` columns plus every field of ``spec`` that has a path, as text."""
+    """``keep`` columns plus every field of ``spec`` that has a path, as text.
+
+    The document is read once per row into a struct of all the fields, which
+    is then taken apart, instead of walking the document once per field.
+    """
+    fields = [f for f in spec.fields if f.path is not None]
+    paths = {f.name: f.path for f in fields}
+    recorded = computed_once(docs.select(*keep, doc), json_record(F.col(doc), paths), "_record")
+    texts = scalars_from_record(F.col(doc), F.col("_record"), paths, spec.max_chars)
     cols = [F.col(k) for k in keep]
-    cols += [field_text(F.col(doc), spec, f.name).alias(f.name) for f in spec.fields if f.path is not None]
-    return docs.select(*cols)
+    cols += [(F.substring(texts[f.name], 1, f.cut) if f.cut else texts[f.name]).alias(f.name) for f in fields]
+    return recorded.select(*cols)
 
 
 def checked_fields(spec: TableSpec, skip: Iterable[str] = ()) -> list[str]:
@@ -89,8 +97,10 @@ def receipt_item_elements(receipt_docs: DataFrame, keep: Sequence[str] = ("line_
     A lone object counts as a one-element list; an absent, null or empty list
     or a scalar gives no rows. Elements that are not objects still give a row.
     """
-    parents = receipt_docs.select(*keep, field_text(F.col("doc"), RECEIPTS, "receipt_oid").alias("receipt_oid"),
-                                  json_list(F.col("doc"), ITEM_LIST_PATH).alias("_items"))
+    parents = receipt_docs.select(*keep, field_text(F.col("doc"), RECEIPTS, "receipt_oid").alias("receipt_oid"), "doc")
+    # The list is stored once per receipt, so the unnest's own non-empty filter
+    # does not repeat the extraction.
+    parents = computed_once(parents, json_list(F.col("doc"), ITEM_LIST_PATH), "_items")
     return unnest(parents, F.col("_items"), [*keep, "receipt_oid"])
 
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.functions.json import document_from_wrapped, strip_bom, wrapped_parse
+from feedwright.functions.json import computed_once, document_from_wrapped, strip_bom, wrapped_parse
 
 # Names under which the three exports of the receipts model are staged.
 USERS, BRANDS, RECEIPTS = "users", "brands", "receipts"
@@ -57,11 +57,11 @@ def stage(lines: DataFrame, feed: str | None = None) -> DataFrame:
     keep = [F.col(c) for c in lines.columns if c != "payload"]
     cols: list[Column] = ([F.lit(feed).alias("feed")] if feed is not None else []) + keep
     staged = lines.select(*cols, payload.alias("payload"))
-    # The parse sits in a one-row generator so that filters on the document
-    # cannot be pushed beneath it and repeat the parse: each line is parsed once.
-    parsed = staged.select("*", F.explode(F.array(wrapped_parse(F.col("payload")))).alias("_wrapped"))
-    doc = document_from_wrapped(F.col("payload"), F.col("_wrapped"))
-    return parsed.select(*staged.columns, doc.alias("doc")).withColumn("is_valid", F.col("doc").isNotNull())
+    # Parse and document are each computed once per line, so filters on the
+    # document cannot be pushed beneath them and repeat the work.
+    parsed = computed_once(staged, wrapped_parse(F.col("payload")), "_wrapped")
+    with_doc = computed_once(parsed, document_from_wrapped(F.col("payload"), F.col("_wrapped")), "doc")
+    return with_doc.select(*staged.columns, "doc").withColumn("is_valid", F.col("doc").isNotNull())
 
 
 def valid_documents(staged: DataFrame) -> DataFrame:

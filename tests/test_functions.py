@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from feedwright.functions import conditional_key, fold, json_scalar, legacy_epoch_datetime, epoch_datetime
+from feedwright.functions import conditional_key, fold, json_scalar, json_scalars, legacy_epoch_datetime, epoch_datetime
 from feedwright.functions import parse_document, strip_bom, to_boolean
 
 VALIDITY = [
@@ -38,6 +38,27 @@ def test_scalars_follow_json_value(spark):
     assert len(uncapped) == 4001
 
 
+RECORD_DOCS = [
+    '{"_id":{"$oid":"x"},"o":{"a":1},"l":[1],"n":null,"s":"{x","b":true,"d":1.50,"c":{"$id":{"$oid":"p"}}}',
+    '{"_id":"flat","o":"[not a list","l":{"a":[]},"s":["x"],"b":"TRUE","d":"1.50","c":{"$id":7}}',
+    '{"_id":{"$OID":"case"},"S":"upper","long":"' + "z" * 4001 + '"}',
+    '[{"_id":{"$oid":"inside a list"}}]',
+    '{}',
+]
+
+
+def test_scalars_read_together_equal_scalars_read_one_by_one(spark):
+    paths = {"id": "$._id['$oid']", "id_text": "$._id", "o": "$.o", "l": "$.l", "n": "$.n", "s": "$.s",
+             "b": "$.b", "d": "$.d", "cpg": "$.c['$id']['$oid']", "missing": "$.missing.deeper",
+             "long": "$.long", "id_clash": "$._id.x"}
+    df = spark.createDataFrame([(d,) for d in RECORD_DOCS], "t string").select(F.parse_json("t").alias("d"))
+    together = json_scalars(F.col("d"), paths)
+    got = df.select(*[together[n].alias(n) for n in paths]).collect()
+    want = df.select(*[json_scalar(F.col("d"), p).alias(n) for n, p in paths.items()]).collect()
+    assert got == want
+    assert got[0]["id"] == "x" and got[0]["cpg"] == "p" and got[1]["id_text"] == "flat"
+
+
 DATE_VECTORS = [
     (0, datetime(1970, 1, 1), datetime(1970, 1, 1)),
     (1609459200000, datetime(2021, 1, 1), datetime(2021, 1, 1, 0, 0, 18, 627000)),
