@@ -89,8 +89,11 @@ def _is_container(doc: Column, path: str) -> Column:
 def _scalar_from_text(doc: Column, path: str, text: Column, max_chars: int | None) -> Column:
     # A container reads as its JSON text; only text that looks like one needs
     # the (rarer) container test.
+    # The test sits in a branch of its own so that common-subexpression
+    # elimination does not hoist it out and run it for every row.
     looks_nested = text.startswith("{") | text.startswith("[")
-    scalar = F.when(looks_nested & _is_container(doc, path), F.lit(None)).otherwise(text)
+    checked = F.when(_is_container(doc, path), F.lit(None)).otherwise(text)
+    scalar = F.when(looks_nested, checked).otherwise(text)
     if max_chars is not None:
         scalar = F.when(F.length(scalar) <= max_chars, scalar)
     return scalar
@@ -211,9 +214,9 @@ def json_list(doc: Column | str, path: str) -> Column:
     Absent keys, JSON null and scalars give NULL, so an unnest drops them.
     """
     d = _col(doc)
-    arr = F.try_variant_get(d, path, "array<variant>")
     lone = F.try_variant_get(d, path, "map<string,variant>").isNotNull()
-    return F.when(arr.isNotNull(), arr).when(lone, F.array(F.try_variant_get(d, path, "variant")))
+    return F.coalesce(F.try_variant_get(d, path, "array<variant>"),
+                      F.when(lone, F.array(F.try_variant_get(d, path, "variant"))))
 
 
 def list_length(doc: Column | str, path: str) -> Column:

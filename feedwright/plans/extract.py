@@ -15,7 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions.casts import cast_failed, to_type
-from feedwright.functions.json import computed_once, json_list, json_record, json_scalar, scalars_from_record
+from feedwright.functions.json import (
+    computed_once,
+    json_list,
+    json_record,
+    json_scalar,
+    scalars_from_record,
+)
 from feedwright.operators.joins import unnest
 from feedwright.plans.model import ITEM_LIST_PATH, RECEIPT_ITEMS, RECEIPTS, TableSpec
 
