@@ -224,3 +224,27 @@ SELECT min(user_oid) AS user_oid, count(*) AS receipts, CAST(sum(n) AS BIGINT) A
        COALESCE({sql.fold('min(user_oid)')} IN (SELECT k FROM known WHERE k IS NOT NULL), false) AS user_known
 FROM per_line GROUP BY {sql.fold('user_oid')}
 """
+
+# The fourteen receipt columns, text ones folded, as rows compare when checking versions.
+_RECEIPT_VERSION = ", ".join(
+    sql.fold(c) if c in ("receipt_oid", "bonus_points_reason", "status", "user_oid") else c
+    for c in ("receipt_oid", "bonus_points", "bonus_points_reason", "created_at", "scanned_at", "finished_at",
+              "modified_at", "points_awarded_at", "purchased_at", "points_earned", "item_count", "status",
+              "total_spent", "user_oid"))
+
+RECEIPT_DEDUP_SAFETY_SQL = sql.with_ctes(sql.RECEIPTS) + f"""
+, versions AS (SELECT {sql.fold('receipt_oid')} AS id, count(*) AS n FROM receipts GROUP BY {_RECEIPT_VERSION})
+, per_id AS (SELECT count(*) AS r, sum(n) AS l FROM versions GROUP BY id)
+SELECT CAST(COALESCE(sum(l), 0) AS BIGINT) AS rows, count(*) AS distinct_ids,
+       CAST(COALESCE(sum(r), 0) AS BIGINT) AS distinct_rows,
+       CAST(COALESCE(sum(l), 0) - COALESCE(sum(r), 0) AS BIGINT) AS redundant_rows,
+       count(*) FILTER (WHERE r > 1) AS conflicting_ids, count(*) FILTER (WHERE r > 1) = 0 AS safe
+FROM per_id
+"""
+
+RECEIPT_CONFLICTING_VERSIONS_SQL = sql.with_ctes(sql.RECEIPTS) + f"""
+, versions AS (SELECT {sql.fold('receipt_oid')} AS id FROM receipts GROUP BY {_RECEIPT_VERSION})
+, conflicting AS (SELECT id FROM versions GROUP BY id HAVING count(*) > 1)
+SELECT line_id, file_name, receipt_oid, status, modified_at, total_spent, item_count, user_oid FROM receipts
+WHERE {sql.fold('receipt_oid')} IN (SELECT id FROM conflicting)
+"""
