@@ -5,16 +5,19 @@ Keys compare folded (case and trailing spaces ignored) unless
 to their distinct keys before joining, so a lookup never multiplies child rows
 through repeated parent keys. Join strategy is left to the optimizer: with
 adaptive execution on, a parent side whose measured size is small enough is
-broadcast, and a child partition made large by a hot key (including the NULL
-key) is split across tasks.
+broadcast, and a child partition made large by a hot key is split across
+tasks. Child rows with a NULL key, which can match nothing, are spread over
+all partitions by a content-derived salt rather than hashed to one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, VariantType
 
 from feedwright.functions.text import fold
 
@@ -40,12 +43,26 @@ def distinct_keys(parent: DataFrame, keys: Sequence[str], prefix: str = "_p",
     return out.distinct()
 
 
-def _on(child: DataFrame, child_keys: Sequence[str], prefix: str, case_sensitive: bool) -> Column:
-    cond = None
-    for i, c in enumerate(child_keys):
-        term = fold(child[c], case_sensitive) == F.col(f"{prefix}{i}")
-        cond = term if cond is None else cond & term
-    return cond
+def _salted_join(child: DataFrame, child_keys: Sequence[str], parent_side: DataFrame, prefix: str,
+                 case_sensitive: bool) -> tuple[DataFrame, DataFrame, Column, list[str]]:
+    """Both sides with one struct join key: the folded keys plus a salt.
+
+    The parent's salt is 0. A child row with a NULL key gets a salt taken from
+    its content, every other child row 0. A NULL key matches nothing, so the
+    salt changes no result; it only stops all such rows (often a large share
+    of the child) from hashing to one shuffle partition. Returns the two
+    sides, the join condition and the helper columns to drop afterwards.
+    """
+    n = len(child_keys)
+    any_null = reduce(Column.__or__, [child[c].isNull() for c in child_keys])
+    hashable = [child[f.name] for f in child.schema.fields if not isinstance(f.dataType, (MapType, VariantType))]
+    salt = F.when(any_null, F.xxhash64(*hashable)).otherwise(F.lit(0).cast("bigint"))
+    child_key, parent_key = f"{prefix}ckey", f"{prefix}pkey"
+    salted = child.withColumn(child_key, F.struct(
+        *[fold(child[c], case_sensitive).alias(f"k{i}") for i, c in enumerate(child_keys)], salt.alias("s")))
+    keyed_parent = parent_side.withColumn(parent_key, F.struct(
+        *[F.col(f"{prefix}{i}").alias(f"k{i}") for i in range(n)], F.lit(0).cast("bigint").alias("s")))
+    return salted, keyed_parent, salted[child_key] == keyed_parent[parent_key], [child_key, parent_key]
 
 
 def flag_matches(child: DataFrame, parent: DataFrame, child_keys: Sequence[str],
@@ -57,9 +74,10 @@ def flag_matches(child: DataFrame, parent: DataFrame, child_keys: Sequence[str],
     prefix = f"_{flag}_"
     parent_side = distinct_keys(parent, parent_keys or child_keys, prefix, case_sensitive)
     parent_side = parent_side.withColumn(f"{prefix}hit", F.lit(True))
-    joined = child.join(parent_side, _on(child, child_keys, prefix, case_sensitive), "left")
+    salted, parent_side, on, helpers = _salted_join(child, child_keys, parent_side, prefix, case_sensitive)
+    joined = salted.join(parent_side, on, "left")
     return joined.withColumn(flag, F.coalesce(F.col(f"{prefix}hit"), F.lit(False))).drop(
-        *[c for c in parent_side.columns])
+        *helpers, *parent_side.columns)
 
 
 def unmatched_rows(child: DataFrame, parent: DataFrame, child_keys: Sequence[str],
@@ -68,7 +86,8 @@ def unmatched_rows(child: DataFrame, parent: DataFrame, child_keys: Sequence[str
     always returned (NULL matches nothing)."""
     prefix = "_u_"
     parent_side = distinct_keys(parent, parent_keys or child_keys, prefix, case_sensitive)
-    return child.join(parent_side, _on(child, child_keys, prefix, case_sensitive), "left_anti")
+    salted, parent_side, on, helpers = _salted_join(child, child_keys, parent_side, prefix, case_sensitive)
+    return salted.join(parent_side, on, "left_anti").drop(*helpers)
 
 
 def keys_not_in(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str | None = None,
@@ -100,8 +119,9 @@ def lookup(child: DataFrame, parent: DataFrame, child_keys: Sequence[str], paren
     right = parent.select(*_keys(parent, parent_keys, prefix, case_sensitive), *columns)
     for i in range(len(parent_keys)):
         right = right.filter(F.col(f"{prefix}{i}").isNotNull())
-    joined = child.join(right, _on(child, child_keys, prefix, case_sensitive), "left")
-    return joined.drop(*[f"{prefix}{i}" for i in range(len(parent_keys))])
+    salted, right, on, helpers = _salted_join(child, child_keys, right, prefix, case_sensitive)
+    joined = salted.join(right, on, "left")
+    return joined.drop(*helpers, *[f"{prefix}{i}" for i in range(len(parent_keys))])
 
 
 def match_coverage(child: DataFrame, parent: DataFrame, key_sets: Sequence[Sequence[str]],

@@ -8,6 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from feedwright.operators.components import connected_components
+from feedwright.operators.joins import flag_matches, lookup, unmatched_rows
 from feedwright.operators.keys import distinct_rows, key_frequency
 from feedwright.operators.sketches import heavy_hitters
 from feedwright.operators.surrogate import assign_ids
@@ -93,3 +94,41 @@ def test_store_publishes_all_or_nothing(spark, scratch):
     store.reset(["t"])
     assert store.read("t", spark.range(0).schema).count() == 0
     assert spark.read.parquet(unpublished).count() == 100
+
+
+def test_joins_with_null_keys_against_brute_force(spark):
+    rng = random.Random(7)
+    codes = ["A", "a ", "B", None]
+    child = [(i, rng.choice(codes), rng.choice(codes)) for i in range(300)]
+    parent = [("a", "A"), ("b", None), (None, "b"), ("B", "b "), ("a", "A ")]
+    c = spark.createDataFrame(child, "id int, x string, y string")
+    p = spark.createDataFrame(parent, "px string, py string")
+    fold = lambda v: None if v is None else v.rstrip().lower()
+    keys = {(fold(x), fold(y)) for x, y in parent if x is not None and y is not None}
+    hit = {i: x is not None and y is not None and (fold(x), fold(y)) in keys for i, x, y in child}
+
+    flagged = {r.id: r.matched for r in flag_matches(c, p, ["x", "y"], ["px", "py"]).collect()}
+    assert flagged == hit
+    assert sorted(r.id for r in unmatched_rows(c, p, ["x", "y"], ["px", "py"]).collect()) == \
+        sorted(i for i in hit if not hit[i])
+    found = lookup(c, p, ["x", "y"], ["px", "py"], [p["px"].alias("found")]).collect()
+    per_parent = Counter((fold(x), fold(y)) for x, y in parent if x is not None and y is not None)
+    assert len(found) == sum(per_parent[(fold(x), fold(y))] if hit[i] else 1 for i, x, y in child)
+    assert list(flag_matches(c, p, ["x", "y"], ["px", "py"]).columns) == ["id", "x", "y", "matched"]
+
+
+def test_null_keys_are_spread_over_partitions(spark):
+    # Small test rows: keep every shuffle partition (no broadcast, no merging).
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        c = spark.createDataFrame([(i, None) for i in range(400)], "id int, x string")
+        p = spark.createDataFrame([("a",)], "px string")
+        out = unmatched_rows(c, p, ["x"], ["px"]).select(F.spark_partition_id().alias("part"))
+        parts = {r.part for r in out.collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(parts) > 1
