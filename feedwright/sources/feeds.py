@@ -47,6 +47,22 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def spread_lines(lines: DataFrame, key: str = "line_id") -> DataFrame:
+    """Spread the lines over the cluster's cores when they arrive in fewer splits.
+
+    Parsing JSON is the costly step of every job, and Parquet splits only at
+    row-group boundaries, so a small feed written as a few row groups would be
+    parsed by a few tasks. Then the raw lines are hash-partitioned by ``key``
+    (unique per line, so partitions are even, and deterministic on retry). A
+    large feed already has more splits than cores and is left as it is, with
+    no shuffle.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores, key)
+
+
 def stage(lines: DataFrame, feed: str | None = None) -> DataFrame:
     """Staged lines: the input columns with ``payload`` freed of its byte-order mark,
     plus ``doc`` (the parsed document or NULL) and ``is_valid``.
@@ -80,7 +96,8 @@ class Feeds:
         return read_line_table(self.spark, f"{self.folder.rstrip('/')}/{LINE_TABLES[feed]}")
 
     def staged(self, feed: str) -> DataFrame:
-        return stage(self.lines(feed), feed)
+        return stage(spread_lines(self.lines(feed)), feed)
+
 
     def documents(self, feed: str) -> DataFrame:
         """Valid staged lines of one feed, each with its parsed ``doc``."""
