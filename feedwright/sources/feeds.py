@@ -47,18 +47,34 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def spread_lines(lines: DataFrame, key: str = "line_id") -> DataFrame:
+# Line tables smaller than this are parsed where they are: the parse takes
+# less time than the extra shuffle stage would add.
+SPREAD_MIN_BYTES = 4 << 20
+
+
+def _input_bytes(df: DataFrame) -> int:
+    jvm = df.sparkSession.sparkContext._jvm
+    conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for name in df.inputFiles():
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
+def spread_lines(lines: DataFrame, key: str = "line_id", min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
     """Spread the lines over the cluster's cores when they arrive in fewer splits.
 
     Parsing JSON is the costly step of every job, and Parquet splits only at
-    row-group boundaries, so a small feed written as a few row groups would be
+    row-group boundaries, so a feed written as a few large row groups would be
     parsed by a few tasks. Then the raw lines are hash-partitioned by ``key``
-    (unique per line, so partitions are even, and deterministic on retry). A
-    large feed already has more splits than cores and is left as it is, with
-    no shuffle.
+    (unique per line, so partitions are even, and deterministic on retry).
+    A large feed already has more splits than cores, and a feed under
+    ``min_bytes`` parses faster than a shuffle would take: both are left as
+    they are. The file sizes are looked up only when the splits are few.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
+    if lines.rdd.getNumPartitions() >= cores or _input_bytes(lines) < min_bytes:
         return lines
     return lines.repartition(cores, key)
 
