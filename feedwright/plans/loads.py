@@ -20,7 +20,10 @@ items are not, as repeated receipts must be resolved by a person.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +42,8 @@ from feedwright.sources.feeds import Feeds
 from feedwright.sources.store import APPEND, REPLACE, TableStore
 
 LINES = "_lines"
+
+T = TypeVar("T")
 RULES = ("unique", "not_null", "width", "cast", "reference")
 
 
@@ -194,21 +199,34 @@ def load_receipt_items(store: TableStore, feeds: Feeds) -> LoadResult:
 
 # ---------------------------------------------------------------- full refresh
 
+def _concurrently(work: dict[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent Spark actions from one thread each and collect their results.
+
+    The four tables' jobs do not depend on each other; submitted together,
+    Spark runs their tasks side by side, so a small table's few tasks do not
+    leave the other cores idle. The first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=len(work)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in work.items()}
+        return {name: futures[name].result() for name in work}
+
+
 def stage_all(store: TableStore, feeds: Feeds) -> dict[str, Batch]:
     """Stage the four batches of one run (nothing is published)."""
     receipt_docs = feeds.documents(RECEIPT_FEED)
-    return {
-        "users": stage_users(store, feeds),
-        "brands": stage_brands(store, feeds),
-        "receipts": stage_receipts(store, receipt_docs),
-        "receipt_items": stage_items(store, receipt_docs),
-    }
+    return _concurrently({
+        "users": lambda: stage_users(store, feeds),
+        "brands": lambda: stage_brands(store, feeds),
+        "receipts": lambda: stage_receipts(store, receipt_docs),
+        "receipt_items": lambda: stage_items(store, receipt_docs),
+    })
 
 
 def check_all(batches: dict[str, Batch]) -> dict[str, dict[str, int]]:
     """Violations of every rule for each table; items are checked against the run's receipts."""
     receipts = batches["receipts"].rows()
-    return {t: batches[t].checks(receipts if t == "receipt_items" else None) for t in LOAD_ORDER}
+    return _concurrently({t: (lambda t=t: batches[t].checks(receipts if t == "receipt_items" else None))
+                          for t in LOAD_ORDER})
 
 
 def check_report(spark: SparkSession, checks: dict[str, dict[str, int]]) -> DataFrame:
@@ -230,7 +248,8 @@ def full_refresh(store: TableStore, feeds: Feeds) -> DataFrame:
     ok = all(sum(c.values()) == 0 for c in checks.values())
     if ok:
         store.publish({t: (REPLACE, [batches[t].version]) for t in reversed(LOAD_ORDER)})
-    rows = [(t, batches[t].count(), sum(checks[t].values()), ok) for t in LOAD_ORDER]
+    counts = _concurrently({t: batches[t].count for t in LOAD_ORDER})
+    rows = [(t, counts[t], sum(checks[t].values()), ok) for t in LOAD_ORDER]
     return store.spark.createDataFrame(rows, "table_name string, batch_rows bigint, violations bigint, written boolean")
 
 
@@ -241,7 +260,8 @@ def reset_target_tables(store: TableStore) -> None:
 
 def scan_tables(store: TableStore) -> DataFrame:
     """Read every target table in full and count its rows."""
-    rows = [(t, stored(store, t).count()) for t in LOAD_ORDER]
+    counts = _concurrently({t: stored(store, t).count for t in LOAD_ORDER})
+    rows = [(t, counts[t]) for t in LOAD_ORDER]
     return store.spark.createDataFrame(rows, "table_name string, stored_rows bigint")
 
 
