@@ -240,7 +240,9 @@ def full_refresh(store: TableStore, feeds: Feeds) -> DataFrame:
 
     All batches are staged and checked before anything is published; then the
     four tables are replaced in one publish (children first in the log), or
-    none is. A rerun on the same feeds ends in the same state.
+    none is. The four batches are staged side by side, as nothing is visible
+    until the publish; items are checked against this run's receipts once
+    both are staged. A rerun on the same feeds ends in the same state.
     Returns ``table_name``, ``batch_rows``, ``violations``, ``written``.
     """
     batches = stage_all(store, feeds)
