@@ -171,3 +171,19 @@ FROM (SELECT brand_code, 'b' AS src FROM brands UNION ALL SELECT brand_code, 'i'
 WHERE brand_code IS NOT NULL
 GROUP BY 1 HAVING count(DISTINCT brand_code) > 1
 """
+
+# Components as reachability: every node reaches itself and, through a shared
+# folded barcode or brand code, its neighbours; the closure is the component.
+BRAND_COLLISION_COMPONENTS_SQL = sql.with_ctes(sql.BRANDS).replace("WITH ", "WITH RECURSIVE ", 1) + f"""
+, links AS (
+  SELECT brand_oid, 'b:' || {sql.fold('barcode')} AS link FROM brands WHERE brand_oid IS NOT NULL AND barcode IS NOT NULL
+  UNION SELECT brand_oid, 'c:' || {sql.fold('brand_code')} FROM brands WHERE brand_oid IS NOT NULL AND brand_code IS NOT NULL
+), edges AS (
+  SELECT DISTINCT a.brand_oid AS x, b.brand_oid AS y FROM links a JOIN links b ON a.link = b.link
+), reach(x, y) AS (
+  SELECT x, y FROM edges
+  UNION SELECT r.x, e.y FROM reach r JOIN edges e ON r.y = e.x
+)
+SELECT x AS brand_oid, min(y) AS component_id, count(DISTINCT y) AS component_size
+FROM reach GROUP BY x HAVING count(DISTINCT y) > 1
+"""
