@@ -29,10 +29,17 @@ def comparison_keys(df: DataFrame, columns: Sequence[str], case_sensitive: bool
 
 def key_frequency(df: DataFrame, keys: Sequence[str], count_name: str = "lines",
                   case_sensitive: bool = False) -> DataFrame:
-    """Rows per key value: the smallest original text of each key column and a count."""
-    cmp = [k.alias(f"_k{i}") for i, k in enumerate(comparison_keys(df, keys, case_sensitive))]
-    return (df.groupBy(*cmp)
-            .agg(*[F.min(c).alias(c) for c in keys], F.count(F.lit(1)).alias(count_name))
+    """Rows per key value: the smallest original text of each key column and a count.
+
+    Rows are first counted per original spelling, a hash aggregate that
+    combines repeated rows before any shuffle; only the distinct spellings then
+    meet to pick the smallest one, which Spark does by sorting (a minimum of
+    text cannot be kept in a hash aggregate's buffer).
+    """
+    spelled = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    cmp = [k.alias(f"_k{i}") for i, k in enumerate(comparison_keys(spelled, keys, case_sensitive))]
+    return (spelled.groupBy(*cmp)
+            .agg(*[F.min(c).alias(c) for c in keys], F.sum("_n").alias(count_name))
             .select(*keys, count_name))
 
 
@@ -47,19 +54,24 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], count_name: str = "lines"
     return key_frequency(df, keys, count_name, case_sensitive).filter(F.col(count_name) > 1)
 
 
-def distinct_rows(df: DataFrame, columns: Sequence[str], carry: Mapping[str, Column] | None = None,
+def distinct_rows(df: DataFrame, columns: Sequence[str], sums: Mapping[str, Column] | None = None,
                   case_sensitive: bool = False) -> DataFrame:
     """Rows equal in ``columns`` become one row: the group's smallest member,
     comparing original values column by column.
 
-    ``carry`` maps output names to aggregates over each group's members (for
-    example the number of lines behind the row).
+    ``sums`` maps output names to values summed over each group's members (for
+    example ``F.lit(1)`` for the number of lines behind the row).
+
+    Identical rows are first combined by a hash aggregate over the original
+    values, before any shuffle; only the distinct spellings of a group then
+    meet to pick the smallest, which Spark does by sorting.
     """
-    carry = dict(carry or {})
-    cmp = [k.alias(f"_k{i}") for i, k in enumerate(comparison_keys(df, columns, case_sensitive))]
-    return (df.groupBy(*cmp)
-            .agg(F.min(F.struct(*columns)).alias("_keep"), *[a.alias(n) for n, a in carry.items()])
-            .select("_keep.*", *carry))
+    sums = dict(sums or {})
+    spelled = df.groupBy(*columns).agg(*[F.sum(v).alias(n) for n, v in sums.items()])
+    cmp = [k.alias(f"_k{i}") for i, k in enumerate(comparison_keys(spelled, columns, case_sensitive))]
+    return (spelled.groupBy(*cmp)
+            .agg(F.min(F.struct(*columns)).alias("_keep"), *[F.sum(n).alias(n) for n in sums])
+            .select("_keep.*", *sums))
 
 
 def dedup_safety(rows: DataFrame, id_column: str, lines_column: str = "lines",

@@ -59,8 +59,7 @@ def user_rows(docs: DataFrame, dates: str = "exact") -> DataFrame:
     raw = raw_fields(docs, USERS, keep=[])
     dated = convert(raw, USERS, dates, only=["created_at", "last_login_at"], count_errors=False)
     dated = dated.withColumn(CAST_ERRORS, cast_failed("is_active", to_boolean("is_active")).cast("int"))
-    rows = distinct_rows(dated, USERS.columns,
-                         carry={LINES: F.count(F.lit(1)), CAST_ERRORS: F.sum(CAST_ERRORS)})
+    rows = distinct_rows(dated, USERS.columns, sums={LINES: F.lit(1), CAST_ERRORS: F.col(CAST_ERRORS)})
     return rows.withColumn("is_active", to_boolean("is_active"))
 
 
@@ -68,8 +67,7 @@ def brand_rows(docs: DataFrame) -> DataFrame:
     """Deduplicated brand rows (no id): rows equal in the nine texts (folded) are one row."""
     raw = raw_fields(docs, BRANDS, keep=[])
     raw = raw.withColumn(CAST_ERRORS, cast_failed("is_top_brand", to_boolean("is_top_brand")).cast("int"))
-    rows = distinct_rows(raw, BRANDS.columns,
-                         carry={LINES: F.count(F.lit(1)), CAST_ERRORS: F.sum(CAST_ERRORS)})
+    rows = distinct_rows(raw, BRANDS.columns, sums={LINES: F.lit(1), CAST_ERRORS: F.col(CAST_ERRORS)})
     return rows.withColumn("is_top_brand", to_boolean("is_top_brand"))
 
 

@@ -34,7 +34,7 @@ def test_frequency_folds_text_and_keeps_null_group(spark):
 
 def test_distinct_rows_keeps_smallest_member(spark):
     df = spark.createDataFrame([("X", "b"), ("x ", "B"), ("y", None)], "a string, b string")
-    got = sorted(tuple(r) for r in distinct_rows(df, ["a", "b"], {"n": F.count(F.lit(1))}).collect())
+    got = sorted(tuple(r) for r in distinct_rows(df, ["a", "b"], {"n": F.lit(1)}).collect())
     assert got == [("X", "b", 2), ("y", None, 1)]
 
 
