@@ -69,9 +69,12 @@ def unique_violations(batch: DataFrame, keys: Sequence[str], existing: DataFrame
     rows = norm(batch)
     if existing is not None:
         rows = rows.unionByName(norm(existing))
-    grouped = (rows.groupBy(*[f"_k{i}" for i in range(len(keys))])
-               .agg(*[F.min(f"_o{i}").alias(f"key_{i + 1}") for i in range(len(keys))],
-                    F.count(F.lit(1)).alias("rows"))
+    n = len(keys)
+    # Rows per spelling first (a hash aggregate); only spellings meet to pick the smallest.
+    spelled = rows.groupBy(*[f"_k{i}" for i in range(n)], *[f"_o{i}" for i in range(n)]).count()
+    grouped = (spelled.groupBy(*[f"_k{i}" for i in range(n)])
+               .agg(*[F.min(f"_o{i}").alias(f"key_{i + 1}") for i in range(n)],
+                    F.sum("count").alias("rows"))
                .filter(F.col("rows") > 1))
     if len(keys) == 1:
         grouped = grouped.withColumn("key_2", F.lit(None).cast("string"))

@@ -274,10 +274,12 @@ def receipt_collisions(stored_rows: DataFrame, batch_rows: DataFrame) -> DataFra
     both = (stored_rows.select("receipt_oid", F.lit(True).alias("_stored"))
             .unionByName(batch_rows.select("receipt_oid", F.lit(False).alias("_stored")))
             .filter(F.col("receipt_oid").isNotNull()))
-    per_id = (both.groupBy(F.lower(F.rtrim("receipt_oid")).alias("_k"))
+    # Rows per spelling and side first (a hash aggregate); only spellings meet to pick the smallest.
+    spelled = both.groupBy("receipt_oid").agg(F.count_if(F.col("_stored")).alias("_s"),
+                                              F.count_if(~F.col("_stored")).alias("_b"))
+    per_id = (spelled.groupBy(F.lower(F.rtrim("receipt_oid")).alias("_k"))
               .agg(F.min("receipt_oid").alias("receipt_oid"),
-                   F.count_if(F.col("_stored")).alias("stored_rows"),
-                   F.count_if(~F.col("_stored")).alias("batch_rows")))
+                   F.sum("_s").alias("stored_rows"), F.sum("_b").alias("batch_rows")))
     return (per_id.filter(((F.col("stored_rows") + F.col("batch_rows")) > 1) & (F.col("batch_rows") > 0))
             .select("receipt_oid", "stored_rows", "batch_rows"))
 

@@ -91,10 +91,12 @@ def receipt_user_reference(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def receipt_status_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Receipts, receipts with a total, and exact spend per status (folded)."""
     rows = receipts(Feeds(spark, feeds_dir), keep=())
-    return (rows.groupBy(fold("status").alias("_s"))
-            .agg(F.min("status").alias("status"), F.count(F.lit(1)).alias("receipts"),
-                 F.count("total_spent").alias("with_total"),
-                 F.sum("total_spent").cast("decimal(20,2)").alias("spend_sum"))
+    # Totals per spelling first (a hash aggregate); only spellings meet to pick the smallest.
+    per_spelling = rows.groupBy("status").agg(F.count(F.lit(1)).alias("_n"), F.count("total_spent").alias("_t"),
+                                              F.sum("total_spent").alias("_s"))
+    return (per_spelling.groupBy(fold("status").alias("_f"))
+            .agg(F.min("status").alias("status"), F.sum("_n").alias("receipts"),
+                 F.sum("_t").alias("with_total"), F.sum("_s").cast("decimal(20,2)").alias("spend_sum"))
             .select("status", "receipts", "with_total", "spend_sum"))
 
 
@@ -121,10 +123,14 @@ def user_spend_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
     rows = docs.select(json_scalar(F.col("doc"), "$.userId").alias("user_oid"),
                        json_scalar(F.col("doc"), "$.totalSpent").try_cast("decimal(10,2)").alias("total_spent"),
                        list_length(F.col("doc"), ITEM_LIST_PATH).alias("_items"))
-    per_user = (rows.groupBy(fold("user_oid").alias("_u"))
-                .agg(F.min("user_oid").alias("user_oid"), F.count(F.lit(1)).alias("receipts"),
-                     F.sum("_items").cast("bigint").alias("items"),
-                     F.sum("total_spent").cast("decimal(20,2)").alias("spend_sum")))
+    # Totals per spelling of the id first (a hash aggregate, so the one very
+    # active user is combined map-side); only spellings meet to pick the smallest.
+    per_spelling = rows.groupBy("user_oid").agg(F.count(F.lit(1)).alias("_n"), F.sum("_items").alias("_i"),
+                                                F.sum("total_spent").alias("_s"))
+    per_user = (per_spelling.groupBy(fold("user_oid").alias("_u"))
+                .agg(F.min("user_oid").alias("user_oid"), F.sum("_n").alias("receipts"),
+                     F.sum("_i").cast("bigint").alias("items"),
+                     F.sum("_s").cast("decimal(20,2)").alias("spend_sum")))
     flagged = flag_matches(per_user, known_users(feeds), ["user_oid"], flag="user_known")
     return flagged.select("user_oid", "receipts", "items", "spend_sum", "user_known")
 
