@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, VariantType
 
 from feedwright.functions.text import fold
+from feedwright.operators.checkpoints import ensure_checkpoint_dir
 
 
 def unnest(df: DataFrame, array: Column, keep: Sequence[str], pos_name: str = "item_pos",
@@ -90,23 +91,37 @@ def unmatched_rows(child: DataFrame, parent: DataFrame, child_keys: Sequence[str
     return salted.join(parent_side, on, "left_anti").drop(*helpers)
 
 
+def parent_keys_for_not_in(parent: DataFrame, parent_key: str,
+                           case_sensitive: bool = False) -> tuple[DataFrame, bool, bool]:
+    """What ``NOT IN`` needs from its parent, computed once: the distinct
+    non-null comparison keys (as ``_p0``, checkpointed), whether the parent
+    has no rows, and whether it holds a NULL key.
+
+    The distinct keys, NULL included, answer both questions with a small
+    aggregate, and the checkpoint keeps the anti join from recomputing the
+    parent (often a parsed and deduplicated feed).
+    """
+    ensure_checkpoint_dir(parent.sparkSession)
+    keys = parent.select(fold(parent_key, case_sensitive).alias("_p0")).distinct().checkpoint()
+    facts = keys.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_p0").isNull()).alias("nulls")).first()
+    return keys.filter(F.col("_p0").isNotNull()), facts["n"] == 0, facts["nulls"] > 0
+
+
 def keys_not_in(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str | None = None,
                 case_sensitive: bool = False) -> DataFrame:
     """Child rows whose key is ``NOT IN`` the parent's keys, with SQL's NULL rules.
 
     Rows with a NULL child key are not returned, unless the parent has no rows
     at all, in which case every child row is. A NULL among the parent keys makes
-    the result empty. The two facts about the parent are one small aggregate;
-    the rows themselves go through an anti join (never a broadcast forced on
-    a side of unknown size).
+    the result empty. The parent's distinct keys are computed once; the rows go
+    through an anti join (never a broadcast forced on a side of unknown size).
     """
-    pk = parent_key or child_key
-    facts = parent.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(pk).isNull()).alias("nulls")).first()
-    if facts["n"] == 0:
+    keys, empty, has_null = parent_keys_for_not_in(parent, parent_key or child_key, case_sensitive)
+    if empty:
         return child
-    if facts["nulls"] > 0:
+    if has_null:
         return child.limit(0)
-    return unmatched_rows(child.filter(F.col(child_key).isNotNull()), parent, [child_key], [pk],
+    return unmatched_rows(child.filter(F.col(child_key).isNotNull()), keys, [child_key], ["_p0"],
                           case_sensitive)
 
 

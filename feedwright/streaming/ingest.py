@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions.text import fold
+from feedwright.operators.joins import parent_keys_for_not_in
 from feedwright.plans.loads import item_rows, receipt_rows, user_rows
 from feedwright.plans.model import RECEIPTS
 from feedwright.plans.receipts import SPEND_STATUSES
@@ -130,15 +131,14 @@ def stream_unknown_user_alerts(spark: SparkSession, feeds_dir: str, files_per_ba
     """Alert on streamed receipts whose user id is ``NOT IN`` the loaded users (fixed for the run)."""
     root = root or stream_root(spark, "unknown_users", feeds_dir)
     users = user_rows(Feeds(spark, feeds_dir).documents(USER_FEED)).select("user_oid")
-    facts = users.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("user_oid").isNull()).alias("nulls")).first()
+    known, empty, has_null = parent_keys_for_not_in(users, "user_oid")
     staged = receipt_line_stream(spark, feeds_dir, files_per_batch)
     rows = receipt_rows(valid_documents(staged), keep=("line_id",)).select("line_id", "receipt_oid", "user_oid")
-    if facts["n"] == 0:
+    if empty:
         alerts = rows
-    elif facts["nulls"] > 0:
+    elif has_null:
         alerts = rows.filter(F.lit(False))
     else:
-        known = users.select(fold("user_oid").alias("_known")).distinct()
         alerts = (rows.filter(F.col("user_oid").isNotNull())
-                  .join(known, fold(rows["user_oid"]) == F.col("_known"), "left_anti"))
+                  .join(known, fold(rows["user_oid"]) == F.col("_p0"), "left_anti"))
     return _read_sink(spark, _run_to_sink(alerts, root, "alerts"), alerts.schema)

@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from feedwright.operators.components import connected_components
-from feedwright.operators.joins import flag_matches, lookup, unmatched_rows
+from feedwright.operators.joins import flag_matches, keys_not_in, lookup, unmatched_rows
 from feedwright.operators.keys import distinct_rows, key_frequency
 from feedwright.operators.sketches import heavy_hitters
 from feedwright.operators.surrogate import assign_ids
@@ -132,3 +132,23 @@ def test_null_keys_are_spread_over_partitions(spark):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert len(parts) > 1
+
+
+def _not_in(child, parent):
+    fold = lambda v: None if v is None else v.rstrip().lower()
+    if not parent:
+        return sorted(i for i, _ in child)
+    if any(p is None for p in parent):
+        return []
+    keys = {fold(p) for p in parent}
+    return sorted(i for i, k in child if k is not None and fold(k) not in keys)
+
+
+def test_not_in_follows_sql_null_rules(spark):
+    child = [(1, "a"), (2, "B "), (3, None), (4, "c"), (5, "C")]
+    cases = [["A", "b"], ["A", None], [], ["x"]]
+    c = spark.createDataFrame(child, "id int, k string")
+    for parent in cases:
+        p = spark.createDataFrame([(v,) for v in parent], "pk string")
+        got = sorted(r.id for r in keys_not_in(c, p, "k", "pk").collect())
+        assert got == _not_in(child, parent), parent
