@@ -1,22 +1,42 @@
-"""Connected components of records linked through shared keys.
-
-Records (nodes) and the key values they hold (links) form a bipartite graph.
-Each round passes the smallest label from nodes to their links and back, as
-two joins and two grouped minimums; it stops when no label changes, which
-takes as many rounds as the longest chain of links. Grouped minimums are
-partial aggregates, so a key shared by a large share of the records does not
-gather them on one task, and each round's labels are checkpointed so the
-lineage stays one round long.
+"""Connected components of records linked in pairs or through shared keys.
+
+Links are rewired in alternating steps: every node passes its smallest neighbour first to
+its larger neighbours, then to its smaller ones. The number of rounds grows with the
+logarithm of the longest chain of links. Grouped minimums are partial aggregates, so a node
+with very many links does not gather them on one task, and each round is checkpointed, so
+the lineage stays one round long.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.operators.checkpoints import ensure_checkpoint_dir
 
 
+def components_of_pairs(pairs: DataFrame, a: str, b: str) -> DataFrame:
+    """``node`` and ``component`` (its smallest linked node) for every node of ``pairs``."""
+    ensure_checkpoint_dir(pairs.sparkSession)
+    edges = (pairs.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+             .filter(F.col("u") != F.col("v")).distinct().checkpoint())
+    while True:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        wide = (both.join(least, "u").filter(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+                .distinct())
+        near = wide.groupBy("u").agg(F.min("v").alias("m"))
+        small = (wide.join(near, "u").select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(
+            F.col("v").alias("u"), F.col("m").alias("v")))).alias("e")).select("e.*")
+            .filter(F.col("u") != F.col("v")).distinct().checkpoint())
+        settled = small.join(edges, ["u", "v"], "left_anti").isEmpty() and edges.join(small, ["u", "v"], "left_anti").isEmpty()
+        edges = small
+        if settled:
+            roots = edges.select(F.col("v").alias("node")).distinct()
+            return (edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+                    .unionByName(roots.withColumn("component", F.col("node"))))
+
+
 def connected_components(nodes: DataFrame, links: DataFrame, node: str, link: str,
                          label: str = "component_id") -> DataFrame:
     """Label every node with the smallest node id of its component.
@@ -25,18 +45,9 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str, link: st
     (``node``, ``link``) pairs, one per key value a node carries. Nodes without
     links are components of their own.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = links.select(node, link).distinct().checkpoint()
-    labels = nodes.select(node, F.col(node).alias(label)).checkpoint()
-    while True:
-        per_link = (edges.join(labels, node).groupBy(link).agg(F.min(label).alias("_lab")))
-        per_node = (edges.join(per_link, link).groupBy(node).agg(F.min("_lab").alias("_lab")))
-        updated = (labels.join(per_node, node, "left")
-                   .select(node, F.col(label).alias("_old"),
-                           F.least(F.col(label), F.coalesce(F.col("_lab"), F.col(label))).alias(label))
-                   .checkpoint())
-        changed = updated.filter(F.col(label) != F.col("_old")).count()
-        labels = updated.select(node, label)
-        if changed == 0:
-            return labels
+    ensure_checkpoint_dir(nodes.sparkSession)
+    held = links.select(node, link).distinct().checkpoint()
+    hubs = held.groupBy(link).agg(F.min(node).alias("_hub"))
+    found = components_of_pairs(held.join(hubs, link), node, "_hub")
+    return (nodes.select(node).join(found.select(F.col("node").alias(node), "component"), node, "left")
+            .select(node, F.coalesce("component", node).alias(label)))
