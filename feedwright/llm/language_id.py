@@ -103,8 +103,9 @@ def fit_language_model(docs: DataFrame, learn: Column | None = None, text: str =
     """
     usable = F.col(label).isNotNull() & F.col(text).isNotNull()
     rows = docs.filter(usable if learn is None else usable & learn).select(order, text, label)
-    chosen = rows.orderBy(F.xxhash64(F.lit(seed), order), order).limit(sample)
-    got = _snippets(chosen, text, label).toPandas()
+    # At most ``sample`` ids, so the broadcast is bounded.
+    chosen = rows.select(order).orderBy(F.xxhash64(F.lit(seed), order), order).limit(sample)
+    got = _snippets(rows.join(F.broadcast(chosen), order, "left_semi"), text, label).toPandas()
     languages = tuple(sorted(got["label"].unique()))
     if not languages:
         return LanguageModel((), np.zeros((1 << BUCKET_BITS, 0), np.float32), np.zeros(0), 1.0, 1.0)

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.llm import exact_dedup, host_reputation, language_id, mixing, near_dedup, packing, quality_rank, quality_rules, warc
+from feedwright.llm import exact_dedup, host_reputation, language_id, mixing, near_dedup, packing, quality_rank, quality_rules, suffix_dedup, warc
 from feedwright.operators.checkpoints import ensure_checkpoint_dir
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
@@ -42,6 +42,11 @@ def tokenizer_json(folder: str | None = None) -> str:
         return f.read()
 
 
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's bytes left after removing 50-byte strings that a smaller document holds."""
+    return suffix_dedup.remove_repeated_passages(table(spark, folder, "documents"))
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The documents chosen for a training mix of half the corpus' tokens, with repeats by epoch."""
     return mixing.mix_sources(with_domain(table(spark, folder, "documents")), MIX_LEVELS, MIX_WEIGHTS, share=0.5)
