@@ -116,7 +116,7 @@ def _first_of_equals(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 def _columns(values: np.ndarray, size: int) -> np.ndarray:
-    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1)[:, :size]
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize)[:, :size]
 
 
 def _wide(items: np.ndarray) -> np.ndarray:
