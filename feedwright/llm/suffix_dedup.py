@@ -34,14 +34,14 @@ from pyspark.sql import functions as F
 from feedwright.llm.textbytes import BASE, CODES, flat, mix, rows_of_bytes, slices, span_hashes
 from feedwright.operators.checkpoints import ensure_checkpoint_dir
 
-GRAM = 16
+GRAM = 24
 # Text bytes whose anchors meet in one task.
 RANGE_BYTES = 24_000_000
 # Passages per span of a suffix array; longer runs are cut.
 SPAN = 63
 SAMPLED, FREQUENT = 5_000, 0.004
 PACKED = "bucket long, asked boolean, docs array<long>, counts array<int>, data binary"
-_STEPS = {1: 0xD6E8FEB86659FD93, 2: 0xA0761D6478BD642F, 4: 0xE7037ED1A0B428DB, 8: 0x8EBC6AF09C88C6E3}
+_STEPS = {1: 0xD6E8FEB86659FD93, 2: 0xA0761D6478BD642F, 4: 0xE7037ED1A0B428DB}
 
 
 def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -51,6 +51,8 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
     grams = CODES[data]
     for step, factor in _STEPS.items():
         grams = grams[:-step] * np.uint64(factor) + grams[step:]
+    grams = mix(grams)  # of eight bytes, three of which make a string of GRAM
+    grams = (grams[:-16] * np.uint64(BASE) + grams[8:-8]) * np.uint64(BASE) + grams[16:]
     least, step, width = mix(grams), 1, length - GRAM + 1
     while 2 * step <= width:
         least = np.minimum(least[:-step], least[step:])
@@ -97,8 +99,8 @@ def _unpack(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _run_keys(data: np.ndarray, first: np.ndarray, last: np.ndarray, anchors: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """What stands for a run: 40 bits of its anchor and 48 of its whole string."""
-    return anchors & np.uint64(2**40 - 1), span_hashes(data, first, last + length) >> np.uint64(16)
+    """What stands for a run within its range: 32 bits of its anchor and 40 of its whole string."""
+    return anchors & np.uint64(2**32 - 1), span_hashes(data, first, last + length) >> np.uint64(24)
 
 
 def _key(anchor: np.ndarray, whole: np.ndarray) -> np.ndarray:
@@ -273,15 +275,15 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, doc_id: str = "d
                 keys = _key(anchor, whole)
                 again = ids > _first_of_equals(keys, ids)
                 yield _pack(((anchors >> np.uint64(40)) % np.uint64(ranges))[~again], ids[~again],
-                            np.concatenate([_columns(anchor[~again], 5), _columns(whole[~again], 6)], axis=1), True)
+                            np.concatenate([_columns(anchor[~again], 4), _columns(whole[~again], 5)], axis=1), True)
                 yield _pack(ids[again].astype(np.uint64) % np.uint64(ranges), ids[again], _columns(keys[again], 8), False)
 
     def settle(table: pa.Table) -> pa.Table:
         """Screen, receiving side: runs that an earlier document holds whole, and runs whose anchor has several strings."""
         ids, keys = _unpack(table.filter(pc.invert(table.column("asked"))), 8)
         held = [(ids, _wide(keys), np.zeros(len(ids), bool))]
-        ids, items = _unpack(table.filter(table.column("asked")), 11)
-        anchor, whole = _wide(items[:, :5]), _wide(items[:, 5:])
+        ids, items = _unpack(table.filter(table.column("asked")), 9)
+        anchor, whole = _wide(items[:, :4]), _wide(items[:, 4:])
         order = np.argsort(anchor, kind="stable")
         ids, anchor, whole = ids[order], anchor[order], whole[order]
         ends = _run_ends(anchor)
@@ -320,16 +322,16 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, doc_id: str = "d
                     row, start = row[~again], start[~again]
                     hashes = span_hashes(data, start, start + length)
                     yield _pack(hashes % np.uint64(ranges), all_ids[row],
-                                np.concatenate([_columns(hashes, 8), _columns(start - offsets[row], 5)], axis=1), True)
+                                np.concatenate([_columns(hashes >> np.uint64(8), 7), _columns(start - offsets[row], 4)], axis=1), True)
                 row, first, end = (np.concatenate(v) for v in zip(*ranges_of))
                 ids, spans = _merged(all_ids[row], first - offsets[row], end - offsets[row])
                 yield _pack(ids.astype(np.uint64) % np.uint64(ranges), ids, spans, False)
 
     def merge(table: pa.Table) -> pa.Table:
         """Passages of one hash range from all shards: what an earlier document holds is removed."""
-        ids, items = _unpack(table.filter(table.column("asked")), 13)
-        again = ids > _first_of_equals(_wide(items[:, :8]), ids)
-        ids, start = ids[again], _wide(items[again, 8:]).astype(np.int64)
+        ids, items = _unpack(table.filter(table.column("asked")), 11)
+        again = ids > _first_of_equals(_wide(items[:, :7]), ids)
+        ids, start = ids[again], _wide(items[again, 7:]).astype(np.int64)
         local, spans = _unpack(table.filter(pc.invert(table.column("asked"))), 16)
         spans = np.ascontiguousarray(spans).view(np.int64)
         ids, spans = _merged(np.append(ids, local), np.append(start, spans[:, 0]), np.append(start + length, spans[:, 1]))
