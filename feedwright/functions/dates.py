@@ -21,6 +21,9 @@ MS_PER_DAY = 86_400_000
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
+# Epoch milliseconds of the first and last moment of the years 1 to 9999.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -28,7 +31,11 @@ def _col(c: Column | str) -> Column:
 
 def floor_div(a: Column, b: int) -> Column:
     """Exact integer division of a bigint by ``b > 0``, rounding toward negative infinity."""
-    return ((a - F.pmod(a, F.lit(b))) / F.lit(b)).cast("bigint")
+    return F.call_function("div", a - F.pmod(a, F.lit(b)), F.lit(b).cast("bigint"))
+
+
+def _in_range(ms: Column) -> Column:
+    return F.when(ms.between(FIRST_MS, LAST_MS), ms)
 
 
 def _plus_millis(ms: Column) -> Column:
@@ -36,8 +43,8 @@ def _plus_millis(ms: Column) -> Column:
 
 
 def epoch_datetime(ms: Column | str) -> Column:
-    """Epoch milliseconds (bigint) to the UTC wall-clock ``TIMESTAMP_NTZ``."""
-    return _plus_millis(_col(ms))
+    """Epoch milliseconds (bigint) to the UTC wall-clock ``TIMESTAMP_NTZ``; NULL outside the years 1 to 9999."""
+    return _plus_millis(_in_range(_col(ms)))
 
 
 def legacy_day_offset_ms(ms: Column | str) -> Column:
@@ -53,8 +60,8 @@ def legacy_day_offset_ms(ms: Column | str) -> Column:
 
 
 def legacy_epoch_datetime(ms: Column | str) -> Column:
-    """Epoch milliseconds to a timestamp with the legacy day-based formula."""
-    return _plus_millis(legacy_day_offset_ms(ms))
+    """Epoch milliseconds to a timestamp with the legacy day-based formula; NULL outside the years 1 to 9999."""
+    return _plus_millis(legacy_day_offset_ms(_in_range(_col(ms))))
 
 
 def millis_between(later: Column | str, earlier: Column | str) -> Column:

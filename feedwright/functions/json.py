@@ -47,21 +47,22 @@ def strip_bom(text: Column | str) -> Column:
 
 
 def wrapped_parse(text: Column | str) -> Column:
-    """Parse ``[<text>]`` into a VARIANT array, NULL when that is not JSON.
+    """Parse ``[<text>,<hash of the text>]`` into a VARIANT array, NULL when that is not JSON.
 
-    Wrapping checks in one parse that the line holds exactly one complete
-    value: trailing text breaks the parse, and a second value shows up as a
-    second array element.
+    Wrapping checks in one parse that the line holds exactly one complete value.
+    The parser ignores what follows the first complete value, so a stray bracket
+    in the line could end the array early; then the hash is not its second element.
     """
-    return F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(","), F.xxhash64(_col(text)).cast("string"), F.lit("]")))
 
 
 def document_from_wrapped(text: Column | str, wrapped: Column | str) -> Column:
     """The document inside a :func:`wrapped_parse` result, or NULL if the line is not valid."""
     t, w = _col(text), _col(wrapped)
     opens_container = F.btrim(t, F.lit(_JSON_BLANKS)).substr(1, 1).isin("{", "[")
-    # A missing second element reads as SQL NULL; a JSON null would not.
-    single = F.try_variant_get(w, "$[1]", "variant").isNull()
+    # A missing element reads as SQL NULL; a JSON null would not.
+    single = ((F.try_variant_get(w, "$[1]", "bigint") == F.xxhash64(t))
+              & F.try_variant_get(w, "$[2]", "variant").isNull())
     return F.when(opens_container & w.isNotNull() & single, F.try_variant_get(w, "$[0]", "variant"))
 
 
@@ -202,7 +203,7 @@ def list_shape(doc: Column | str, path: str) -> Column:
     arr = F.try_variant_get(d, path, "array<variant>")
     raw = F.try_variant_get(d, path, "variant")
     return (F.when(raw.isNull() | F.is_variant_null(raw), F.lit("absent"))
-            .when(arr.isNotNull() & (F.size(arr) == 0), F.lit("empty"))
+            .when(arr.isNotNull() & (F.array_size(arr) == 0), F.lit("empty"))
             .when(arr.isNotNull(), F.lit("array"))
             .when(F.try_variant_get(d, path, "map<string,variant>").isNotNull(), F.lit("object"))
             .otherwise(F.lit("other")))
@@ -221,4 +222,4 @@ def json_list(doc: Column | str, path: str) -> Column:
 
 def list_length(doc: Column | str, path: str) -> Column:
     """Number of items :func:`json_list` yields, 0 when it yields none."""
-    return F.coalesce(F.size(json_list(doc, path)), F.lit(0))
+    return F.coalesce(F.array_size(json_list(doc, path)), F.lit(0))

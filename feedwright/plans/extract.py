@@ -36,13 +36,14 @@ def field_text(doc: Column, spec: TableSpec, name: str) -> Column:
 
 
 def raw_fields(docs: DataFrame, spec: TableSpec, keep: Sequence[str] = ("line_id",),
-               doc: str = "doc") -> DataFrame:
-    """``keep`` columns plus every field of ``spec`` that has a path, as text.
+               doc: str = "doc", only: Iterable[str] | None = None) -> DataFrame:
+    """``keep`` columns plus every field of ``spec`` that has a path, as text; ``only`` names the fields to read.
 
     The document is read once per row into a struct of all the fields, which
     is then taken apart, instead of walking the document once per field.
     """
-    fields = [f for f in spec.fields if f.path is not None]
+    wanted = set(spec.columns if only is None else only)
+    fields = [f for f in spec.fields if f.path is not None and f.name in wanted]
     paths = {f.name: f.path for f in fields}
     recorded = computed_once(docs.select(*keep, doc), json_record(F.col(doc), paths), "_record")
     texts = scalars_from_record(F.col(doc), F.col("_record"), paths, spec.max_chars)
@@ -63,7 +64,7 @@ def convert(raw: DataFrame, spec: TableSpec, dates: str = "exact", only: Iterabl
 
     ``only`` limits the conversion to some fields and leaves the others as text.
     """
-    names = [f.name for f in spec.typed_fields]
+    names = [f.name for f in spec.typed_fields if f.name in raw.columns]
     if only is not None:
         wanted = set(only)
         names = [n for n in names if n in wanted]

@@ -68,15 +68,19 @@ def scan_loaded_tables(spark: SparkSession, feeds_dir: str, store: TableStore |
 def append_receipt_batch(spark: SparkSession, feeds_dir: str, store: TableStore | None = None,
                          split_at: datetime = EARLIER_BATCH_BEFORE) -> DataFrame:
     """Load the lines that arrived before ``split_at``, then append the later lines
-    as a batch; returns the receipt ids that block the append."""
+    as a batch; returns the receipt ids that block the append.
+
+    The earlier lines are the table as it stands, repeated ids included, so they
+    are stored whatever their own checks would say."""
     target = _store(spark, store, "incremental")
-    docs = Feeds(spark, feeds_dir).documents(RECEIPT_FEED)
+    docs = Feeds(spark, feeds_dir).land(target, RECEIPT_FEED).documents(RECEIPT_FEED)
     early = F.col("arrived_at") < F.lit(split_at)
-    earlier = loads.load(target, loads.stage_receipts(target, docs.filter(early)))
-    later = loads.stage_receipts(target, docs.filter(~early), start=earlier.batch.count())
+    earlier = loads.stage_receipts(target, docs.filter(early))
+    target.publish({"receipts": (loads.REPLACE, [earlier.version])})
+    later = loads.stage_receipts(target, docs.filter(~early), start=earlier.count())
     collisions = loads.receipt_collisions(earlier.rows(), later.rows())
     checks = later.checks()
     checks["unique"] = collisions.count()
-    if earlier.written and sum(checks.values()) == 0:
+    if sum(checks.values()) == 0:
         target.publish({"receipts": (loads.APPEND, [later.version])})
     return collisions

@@ -2,8 +2,8 @@
 
 Every load follows the same path:
 
-1. Build the batch from valid documents (invalid lines are set aside by
-   :func:`feedwright.plans.lines.invalid_feed_lines` as rejects).
+1. Stage the feed's lines once, set the invalid ones aside in the table
+   ``<feed>_rejects``, and build the batch from the valid documents.
 2. Give every row a dense surrogate id (:func:`feedwright.operators.surrogate.assign_ids`).
 3. Write the batch once, as an unpublished version of the table. This cuts the
    lineage: the JSON is parsed once, and the checks and any later read use the
@@ -28,9 +28,10 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.functions.casts import cast_failed, to_boolean
+from feedwright.functions.casts import cast_failed, to_boolean, to_type
 from feedwright.functions.text import trimmed_length
 from feedwright.operators.constraints import missing_parents, unique_violations
+from feedwright.operators.joins import unmatched_rows
 from feedwright.operators.keys import distinct_rows
 from feedwright.operators.surrogate import assign_ids
 from feedwright.plans.extract import CAST_ERRORS, convert, raw_fields, receipt_items_raw
@@ -57,8 +58,11 @@ def user_rows(docs: DataFrame, dates: str = "exact") -> DataFrame:
     behind each row and ``_cast_errors`` their failed conversions.
     """
     raw = raw_fields(docs, USERS, keep=[])
-    dated = convert(raw, USERS, dates, only=["created_at", "last_login_at"], count_errors=False)
-    dated = dated.withColumn(CAST_ERRORS, cast_failed("is_active", to_boolean("is_active")).cast("int"))
+    moments = ["created_at", "last_login_at"]
+    failed = [cast_failed("is_active", to_boolean("is_active"))]
+    failed += [cast_failed(c, to_type(c, USERS.field(c).type, dates)) for c in moments]
+    raw = raw.withColumn(CAST_ERRORS, sum((f.cast("int") for f in failed[1:]), failed[0].cast("int")))
+    dated = convert(raw, USERS, dates, only=moments, count_errors=False)
     rows = distinct_rows(dated, USERS.columns, sums={LINES: F.lit(1), CAST_ERRORS: F.col(CAST_ERRORS)})
     return rows.withColumn("is_active", to_boolean("is_active"))
 
@@ -71,9 +75,10 @@ def brand_rows(docs: DataFrame) -> DataFrame:
     return rows.withColumn("is_top_brand", to_boolean("is_top_brand"))
 
 
-def receipt_rows(docs: DataFrame, keep: tuple[str, ...] = ("line_id",), dates: str = "exact") -> DataFrame:
-    """One typed receipt row per valid receipt document, with ``keep`` columns first."""
-    return convert(raw_fields(docs, RECEIPTS, keep=list(keep)), RECEIPTS, dates)
+def receipt_rows(docs: DataFrame, keep: tuple[str, ...] = ("line_id",), dates: str = "exact",
+                 only: list[str] | None = None) -> DataFrame:
+    """One typed receipt row per valid receipt document, with ``keep`` columns first; ``only`` names the fields to read."""
+    return convert(raw_fields(docs, RECEIPTS, keep=list(keep), only=only), RECEIPTS, dates)
 
 
 def item_rows(docs: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -126,29 +131,34 @@ class Batch:
                 "reference": int(reference)}
 
 
-def stage_batch(store: TableStore, spec: TableSpec, rows: DataFrame, order_columns: list[str],
-                start: int = 0) -> Batch:
+def set_rejects_aside(store: TableStore, feeds: Feeds, feed: str) -> None:
+    """Replace the table ``<feed>_rejects`` with the feed's lines that are not valid documents."""
+    rejects = feeds.staged(feed).filter(~F.col("is_valid")).select("line_id", "file_name", "line_no", "payload")
+    store.publish({f"{feed}_rejects": (REPLACE, [store.write_version(f"{feed}_rejects", rejects)])})
+
+
+def stage_batch(store: TableStore, spec: TableSpec, rows: DataFrame, start: int = 0) -> Batch:
     """Key ``rows`` and write them as an unpublished version of ``spec``'s table."""
-    keyed = assign_ids(rows, spec.id_column, order_columns, start=start)
+    keyed = assign_ids(rows, spec.id_column, start=start)
     helpers = [c for c in (CAST_ERRORS, LINES) if c in keyed.columns]
     out = keyed.select(*spec.schema.fieldNames(), *helpers)
     return Batch(store.spark, spec, store.write_version(spec.name, out))
 
 
 def stage_users(store: TableStore, feeds: Feeds, dates: str = "exact") -> Batch:
-    return stage_batch(store, USERS, user_rows(feeds.documents(USER_FEED), dates), USERS.columns)
+    return stage_batch(store, USERS, user_rows(feeds.documents(USER_FEED), dates))
 
 
 def stage_brands(store: TableStore, feeds: Feeds) -> Batch:
-    return stage_batch(store, BRANDS, brand_rows(feeds.documents(BRAND_FEED)), BRANDS.columns)
+    return stage_batch(store, BRANDS, brand_rows(feeds.documents(BRAND_FEED)))
 
 
 def stage_receipts(store: TableStore, docs: DataFrame, start: int = 0) -> Batch:
-    return stage_batch(store, RECEIPTS, receipt_rows(docs), ["line_id"], start=start)
+    return stage_batch(store, RECEIPTS, receipt_rows(docs), start=start)
 
 
 def stage_items(store: TableStore, docs: DataFrame) -> Batch:
-    return stage_batch(store, RECEIPT_ITEMS, item_rows(docs), ["line_id", "item_pos"])
+    return stage_batch(store, RECEIPT_ITEMS, item_rows(docs))
 
 
 # ---------------------------------------------------------------- loads
@@ -178,15 +188,26 @@ def stored(store: TableStore, table: str) -> DataFrame:
 
 
 def load_users(store: TableStore, feeds: Feeds, dates: str = "exact") -> LoadResult:
+    feeds = feeds.land(store, USER_FEED)
+    set_rejects_aside(store, feeds, USER_FEED)
     return load(store, stage_users(store, feeds, dates))
 
 
 def load_brands(store: TableStore, feeds: Feeds) -> LoadResult:
+    feeds = feeds.land(store, BRAND_FEED)
+    set_rejects_aside(store, feeds, BRAND_FEED)
     return load(store, stage_brands(store, feeds))
 
 
 def load_receipts(store: TableStore, feeds: Feeds) -> LoadResult:
-    return load(store, stage_receipts(store, feeds.documents(RECEIPT_FEED)))
+    """Receipts of users that are not stored are kept, and listed in the table ``receipts_unknown_user``."""
+    feeds = feeds.land(store, RECEIPT_FEED)
+    set_rejects_aside(store, feeds, RECEIPT_FEED)
+    batch = stage_receipts(store, feeds.documents(RECEIPT_FEED))
+    orphans = unmatched_rows(batch.rows(), stored(store, "users"), ["user_oid"]).select("receipt_id", "receipt_oid", "user_oid")
+    flags = store.write_version("receipts_unknown_user", orphans)
+    store.publish({"receipts_unknown_user": (REPLACE, [flags])})
+    return load(store, batch)
 
 
 def load_receipt_items(store: TableStore, feeds: Feeds) -> LoadResult:
@@ -210,7 +231,8 @@ def _concurrently(work: dict[str, Callable[[], T]]) -> dict[str, T]:
 
 
 def stage_all(store: TableStore, feeds: Feeds) -> dict[str, Batch]:
-    """Stage the four batches of one run (nothing is published)."""
+    """Stage the four batches of one run (nothing is published). The receipts feed is parsed once for both its tables."""
+    feeds = feeds.land(store, RECEIPT_FEED)
     receipt_docs = feeds.documents(RECEIPT_FEED)
     return _concurrently({
         "users": lambda: stage_users(store, feeds),
@@ -282,23 +304,3 @@ def receipt_collisions(stored_rows: DataFrame, batch_rows: DataFrame) -> DataFra
                    F.sum("_s").alias("stored_rows"), F.sum("_b").alias("batch_rows")))
     return (per_id.filter(((F.col("stored_rows") + F.col("batch_rows")) > 1) & (F.col("batch_rows") > 0))
             .select("receipt_oid", "stored_rows", "batch_rows"))
-
-
-def append_receipts(store: TableStore, batch_docs: DataFrame) -> tuple[DataFrame, LoadResult]:
-    """Append a later batch of receipt documents to the stored receipts table.
-
-    The batch's ids continue after the largest stored id. The batch is appended
-    only when no receipt id collides with stored or batch rows and every other
-    check passes. Returns the collision report and the load result.
-    """
-    current = stored(store, "receipts")
-    start = current.agg(F.max(RECEIPTS.id_column)).first()[0] or 0
-    batch = stage_receipts(store, batch_docs, start=start)
-    collisions = receipt_collisions(current, batch.rows())
-    clash = collisions.count()
-    checks = batch.checks()
-    checks["unique"] = clash
-    ok = sum(checks.values()) == 0
-    if ok:
-        store.publish({"receipts": (APPEND, [batch.version])})
-    return collisions, LoadResult(batch, checks, ok)

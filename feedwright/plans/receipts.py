@@ -20,8 +20,9 @@ from feedwright.operators.joins import flag_matches, keys_not_in
 from feedwright.operators.keys import candidate_keys, comparison_keys, dedup_safety, duplicate_keys
 from feedwright.operators.sketches import heavy_hitters
 from feedwright.operators.surrogate import assign_ids
-from feedwright.plans.loads import receipt_rows, user_rows
-from feedwright.plans.model import ITEM_LIST_PATH, RECEIPTS
+from feedwright.plans.extract import raw_fields
+from feedwright.plans.loads import receipt_rows
+from feedwright.plans.model import ITEM_LIST_PATH, RECEIPTS, USERS
 from feedwright.sources.feeds import RECEIPTS as RECEIPT_FEED
 from feedwright.sources.feeds import USERS as USER_FEED
 from feedwright.sources.feeds import Feeds, stage, valid_documents
@@ -37,8 +38,8 @@ def receipts(feeds: Feeds, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
 
 
 def known_users(feeds: Feeds) -> DataFrame:
-    """``user_oid`` of the rows the users load returns."""
-    return user_rows(feeds.documents(USER_FEED)).select("user_oid")
+    """The distinct ``user_oid`` values of the users feed."""
+    return raw_fields(feeds.documents(USER_FEED), USERS, keep=(), only=["user_oid"]).distinct()
 
 
 def receipt_dedup_safety(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def receipt_dedup_safety(spark: SparkSession, feeds_dir: str) -> DataFrame:
     rows = receipts(Feeds(spark, feeds_dir), keep=())
     cols = RECEIPTS.columns
     distinct = (rows.groupBy(*[k.alias(f"_k{i}") for i, k in enumerate(comparison_keys(rows, cols))])
-                .agg(F.min("receipt_oid").alias("receipt_oid"), F.count(F.lit(1)).alias("_lines")))
+                .agg(F.count(F.lit(1)).alias("_lines")).withColumnRenamed(f"_k{cols.index('receipt_oid')}", "receipt_oid"))
     return dedup_safety(distinct, "receipt_oid", "_lines", valid_name="rows")
 
 
@@ -113,7 +114,7 @@ def receipt_date_conversion(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def assign_receipt_ids(spark: SparkSession, feeds_dir: str, start: int = 1000) -> DataFrame:
     """Surrogate ids ``start + 1 .. start + n`` for the receipt rows of a load."""
     rows = receipts(Feeds(spark, feeds_dir)).select("line_id", "receipt_oid")
-    return assign_ids(rows, "receipt_id", ["line_id"], start=start)
+    return assign_ids(rows, "receipt_id", start=start).select("line_id", "receipt_oid", "receipt_id")
 
 
 def user_spend_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -141,7 +142,7 @@ def average_spend(receipt_lines: DataFrame) -> DataFrame:
     Status compares folded; receipts without a total are left out; a status
     with no such receipt gets 0.
     """
-    rows = receipt_rows(valid_documents(stage(receipt_lines, RECEIPT_FEED)), keep=())
+    rows = receipt_rows(valid_documents(stage(receipt_lines, RECEIPT_FEED)), keep=(), only=["status", "total_spent"])
     return average_by_status(rows, "status", "total_spent", SPEND_STATUSES)
 
 

@@ -11,12 +11,14 @@ the line is not a valid JSON document.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions.json import computed_once, document_from_wrapped, strip_bom, wrapped_parse
+from feedwright.sources.store import TableStore
 
 # Names under which the three exports of the receipts model are staged.
 USERS, BRANDS, RECEIPTS = "users", "brands", "receipts"
@@ -47,38 +49,6 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Line tables smaller than this are parsed where they are: the parse takes
-# less time than the extra shuffle stage would add.
-SPREAD_MIN_BYTES = 4 << 20
-
-
-def _input_bytes(df: DataFrame) -> int:
-    jvm = df.sparkSession.sparkContext._jvm
-    conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for name in df.inputFiles():
-        path = jvm.org.apache.hadoop.fs.Path(name)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
-
-
-def spread_lines(lines: DataFrame, key: str = "line_id", min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
-    """Spread the lines over the cluster's cores when they arrive in fewer splits.
-
-    Parsing JSON is the costly step of every job, and Parquet splits only at
-    row-group boundaries, so a feed written as a few large row groups would be
-    parsed by a few tasks. Then the raw lines are hash-partitioned by ``key``
-    (unique per line, so partitions are even, and deterministic on retry).
-    A large feed already has more splits than cores, and a feed under
-    ``min_bytes`` parses faster than a shuffle would take: both are left as
-    they are. The file sizes are looked up only when the splits are few.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores or _input_bytes(lines) < min_bytes:
-        return lines
-    return lines.repartition(cores, key)
-
-
 def stage(lines: DataFrame, feed: str | None = None) -> DataFrame:
     """Staged lines: the input columns with ``payload`` freed of its byte-order mark,
     plus ``doc`` (the parsed document or NULL) and ``is_valid``.
@@ -107,13 +77,24 @@ class Feeds:
 
     spark: SparkSession
     folder: str
+    # Tasks to parse each feed in, for feeds that arrive in too few splits; None reads them as they are.
+    partitions: int | None = None
+    # Folders with staged lines that were written before, by feed.
+    landed: Mapping[str, str] = field(default_factory=dict)
 
     def lines(self, feed: str) -> DataFrame:
         return read_line_table(self.spark, f"{self.folder.rstrip('/')}/{LINE_TABLES[feed]}")
 
     def staged(self, feed: str) -> DataFrame:
-        return stage(spread_lines(self.lines(feed)), feed)
-
+        if feed in self.landed:
+            return self.spark.read.parquet(self.landed[feed])
+        lines = self.lines(feed)
+        return stage(lines.repartition(self.partitions, "line_id") if self.partitions else lines, feed)
+
+    def land(self, store: TableStore, *feeds: str) -> Feeds:
+        """These feeds with the staged lines of ``feeds`` written once, so that no later step parses them again."""
+        written = {f: store.write_version(f"{f}_lines", self.staged(f)) for f in feeds if f not in self.landed}
+        return replace(self, landed={**self.landed, **written})
 
     def documents(self, feed: str) -> DataFrame:
         """Valid staged lines of one feed, each with its parsed ``doc``."""

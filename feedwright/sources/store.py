@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from feedwright.operators.checkpoints import warehouse_fallback
+
 # Session setting that names the shared folder for target tables.
 STORE_ROOT_CONF = "feedwright.store.root"
 
@@ -44,7 +46,7 @@ def default_store_root(spark: SparkSession) -> str:
     root = spark.conf.get(STORE_ROOT_CONF, None)
     if root:
         return root.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/feedwright"
+    return warehouse_fallback(spark, STORE_ROOT_CONF) + "/feedwright"
 
 
 class TableStore:

@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from feedwright.functions.text import fold
 from feedwright.operators.joins import parent_keys_for_not_in
-from feedwright.plans.loads import item_rows, receipt_rows, user_rows
+from feedwright.plans.loads import item_rows, receipt_rows
 from feedwright.plans.model import RECEIPTS
-from feedwright.plans.receipts import SPEND_STATUSES
-from feedwright.sources.feeds import LINE_TABLES, RECEIPTS as RECEIPT_FEED, USERS as USER_FEED
+from feedwright.plans.receipts import SPEND_STATUSES, known_users
+from feedwright.sources.feeds import LINE_TABLES, RECEIPTS as RECEIPT_FEED
 from feedwright.sources.feeds import Feeds, stage, valid_documents
 from feedwright.sources.store import TableStore, default_store_root
 
@@ -121,8 +121,8 @@ def stream_spend_by_status(spark: SparkSession, feeds_dir: str, files_per_batch:
     empty = "status string, avg_spend decimal(14,6)"
     current = store.read("spend_by_status", spark.createDataFrame([], empty).schema)
     if current.isEmpty():
-        return spark.createDataFrame([(s, 0) for s in SPEND_STATUSES], empty).select(
-            "status", F.col("avg_spend").cast("decimal(14,6)"))
+        return spark.createDataFrame([(s,) for s in SPEND_STATUSES], "status string").withColumn(
+            "avg_spend", F.lit(0).cast("decimal(14,6)"))
     return current
 
 
@@ -130,7 +130,7 @@ def stream_unknown_user_alerts(spark: SparkSession, feeds_dir: str, files_per_ba
                                root: str | None = None) -> DataFrame:
     """Alert on streamed receipts whose user id is ``NOT IN`` the loaded users (fixed for the run)."""
     root = root or stream_root(spark, "unknown_users", feeds_dir)
-    users = user_rows(Feeds(spark, feeds_dir).documents(USER_FEED)).select("user_oid")
+    users = known_users(Feeds(spark, feeds_dir))
     known, empty, has_null = parent_keys_for_not_in(users, "user_oid")
     staged = receipt_line_stream(spark, feeds_dir, files_per_batch)
     rows = receipt_rows(valid_documents(staged), keep=("line_id",)).select("line_id", "receipt_oid", "user_oid")

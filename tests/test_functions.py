@@ -13,6 +13,8 @@ VALIDITY = [
     ('{"a":1} x', False), ("42", False), ("null", False), ("", False), ("{'a':1}", False),
     ('{"a":1,"a":2}', False), ('{"a":{"b":1,"b":2}}', False), ('{"a":1},{"b":2}', False),
     ('{"a":1,}', False), ('{"_id":{"$oid"', False), ('"text"', False), ("[null]", True), ("[1] [2]", False),
+    # A stray bracket closes an array of one line early, as the last line of a file exported as one array has it.
+    ('{"a":1}]', False), ('{"a":1}] junk', False), ("[1]]", False), ('{"a":1}],[2', False), ('{"a":1}]{"b":2}', False),
 ]
 
 

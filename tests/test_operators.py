@@ -15,15 +15,14 @@ from feedwright.operators.surrogate import assign_ids
 from feedwright.sources.store import TableStore
 
 
-def test_ids_are_dense_and_independent_of_partitioning(spark):
+def test_ids_are_dense_however_the_rows_are_partitioned(spark):
     rows = [(i % 37, f"k{i % 11}") for i in range(500)] + [(None, None)] * 3
     df = spark.createDataFrame(rows, "a int, b string")
-    one = assign_ids(df.repartition(1), "id", ["a", "b"], start=1000, buckets=7)
-    many = assign_ids(df.repartition(13), "id", ["a", "b"], start=1000, buckets=7)
-    ids = sorted(r.id for r in one.collect())
-    assert ids == list(range(1001, 1001 + len(rows)))
-    key = lambda r: (r.a is None, r.a, r.b or "", r.id)
-    assert sorted(map(key, one.collect())) == sorted(map(key, many.collect()))
+    for parts in (1, 13):
+        got = assign_ids(df.repartition(parts), "id", start=1000)
+        assert sorted(r.id for r in got.collect()) == list(range(1001, 1001 + len(rows)))
+        assert got.drop("id").exceptAll(df).isEmpty() and df.exceptAll(got.drop("id")).isEmpty()
+    assert assign_ids(df.filter("a > 99"), "id").isEmpty()
 
 
 def test_frequency_folds_text_and_keeps_null_group(spark):

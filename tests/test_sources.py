@@ -1,32 +1,40 @@
-"""Reading line tables: when lines are spread over the cores before parsing."""
+"""Staged lines: parsed once when landed, and spread only when asked."""
 
 from __future__ import annotations
 
-import os
+import pytest
 
-from feedwright.sources.feeds import spread_lines
+from feeds import write_feeds
+from feedwright.operators import checkpoints
+from feedwright.sources.feeds import Feeds, read_lines, stage
+from feedwright.sources.store import TableStore
 
 
-def _line_table(spark, scratch, name, files):
-    path = os.path.join(scratch, name)
-    rows = [(i, "f", i, '{"a":%d}' % i) for i in range(1000)]
-    spark.createDataFrame(rows, "line_id bigint, file_name string, line_no int, payload string") \
-        .coalesce(files).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def test_landed_lines_equal_staged_lines(spark):
+    feeds = Feeds(spark, write_feeds(spark))
+    landed = feeds.land(TableStore.default(spark, "landed"), "receipts")
+    text = lambda f: sorted((r.line_id, r.payload, r.is_valid) for r in f.staged("receipts").collect())
+    assert text(landed) == text(feeds)
+    assert landed.documents("receipts").filter("doc is null").isEmpty()
 
 
-def test_small_or_well_split_lines_are_left_alone(spark, scratch):
-    cores = spark.sparkContext.defaultParallelism
-    one_file = _line_table(spark, scratch, "one_file", 1)
-    assert spread_lines(one_file) is one_file
-    many = one_file.repartition(cores * 2, "line_id")
-    assert spread_lines(many, min_bytes=0) is many
+def test_partitions_do_not_change_the_lines(spark):
+    folder = write_feeds(spark)
+    assert Feeds(spark, folder, partitions=5).staged("users").count() == Feeds(spark, folder).staged("users").count() == 5
 
 
-def test_few_large_splits_are_spread_over_the_cores(spark, scratch):
-    cores = spark.sparkContext.defaultParallelism
-    one_file = _line_table(spark, scratch, "one_large_file", 1)
-    spread = spread_lines(one_file, min_bytes=0)
-    if one_file.rdd.getNumPartitions() < cores:
-        assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r.line_id for r in spread.collect()) == list(range(1000))
+def test_raw_json_lines_are_read(spark, tmp_path):
+    (tmp_path / "export.json").write_text('{"a":1}\n[{"a":2}\n{"a":3}]\n', encoding="utf-8")
+    staged = stage(read_lines(spark, str(tmp_path))).orderBy("line_id").collect()
+    assert [(r.payload, r.is_valid) for r in staged] == [('{"a":1}', True), ('[{"a":2}', False), ('{"a":3}]', False)]
+
+
+def test_a_cluster_needs_a_shared_folder():
+    class Context:
+        master = "spark://host:7077"
+
+    class Session:
+        sparkContext = Context()
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoints.warehouse_fallback(Session(), "spark.checkpoint.dir")
