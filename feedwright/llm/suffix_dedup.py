@@ -37,6 +37,8 @@ from feedwright.operators.checkpoints import ensure_checkpoint_dir
 GRAM = 24
 # Text bytes whose anchors meet in one task.
 RANGE_BYTES = 24_000_000
+# Text bytes whose open passages meet in one task; they are far fewer.
+MERGE_BYTES = 90_000_000
 # Passages per span of a suffix array; longer runs are cut.
 SPAN = 63
 SAMPLED, FREQUENT = 5_000, 0.004
@@ -248,7 +250,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, doc_id: str = "d
     ensure_checkpoint_dir(spark)
     docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     total, count = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
-    ranges = int((total or 0) // RANGE_BYTES) + 1
+    ranges, merges = int((total or 0) // RANGE_BYTES) + 1, int((total or 0) // MERGE_BYTES) + 1
 
     def anchors_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -321,11 +323,11 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, doc_id: str = "d
                     ranges_of.append((row[again], start[again], start[again] + length))
                     row, start = row[~again], start[~again]
                     hashes = span_hashes(data, start, start + length)
-                    yield _pack(hashes % np.uint64(ranges), all_ids[row],
+                    yield _pack(hashes % np.uint64(merges), all_ids[row],
                                 np.concatenate([_columns(hashes >> np.uint64(8), 7), _columns(start - offsets[row], 4)], axis=1), True)
                 row, first, end = (np.concatenate(v) for v in zip(*ranges_of))
                 ids, spans = _merged(all_ids[row], first - offsets[row], end - offsets[row])
-                yield _pack(ids.astype(np.uint64) % np.uint64(ranges), ids, spans, False)
+                yield _pack(ids.astype(np.uint64) % np.uint64(merges), ids, spans, False)
 
     def merge(table: pa.Table) -> pa.Table:
         """Passages of one hash range from all shards: what an earlier document holds is removed."""

@@ -169,8 +169,9 @@ def statistics(column: pa.Array) -> dict[str, np.ndarray]:
     breaks = np.flatnonzero(data == 10) + 1
     line_starts = np.union1d(offsets[:-1], breaks)
     line_starts = line_starts[line_starts < len(data)]
-    line_ends = np.append(line_starts[1:], len(data))
-    line_ends -= data[line_ends - 1] == 10
+    line_ends = np.append(line_starts[1:], len(data))[:len(line_starts)]
+    if len(data):
+        line_ends -= data[line_ends - 1] == 10
     filled = np.unique(np.searchsorted(line_starts, starts, "right") - 1)
     line_rows = rows[line_starts[filled]] if len(filled) else np.zeros(0, np.int32)
     lines = span_hashes(data, line_starts[filled], line_ends[filled])
