@@ -20,6 +20,9 @@ def components_of_pairs(pairs: DataFrame, a: str, b: str) -> DataFrame:
     ensure_checkpoint_dir(pairs.sparkSession)
     edges = (pairs.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
              .filter(F.col("u") != F.col("v")).distinct().checkpoint())
+    # Count and combined hash of the distinct links tell whether a round changed any of them.
+    fingerprint = lambda links: links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+    before = fingerprint(edges)
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
@@ -29,12 +32,12 @@ def components_of_pairs(pairs: DataFrame, a: str, b: str) -> DataFrame:
         small = (wide.join(near, "u").select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(
             F.col("v").alias("u"), F.col("m").alias("v")))).alias("e")).select("e.*")
             .filter(F.col("u") != F.col("v")).distinct().checkpoint())
-        settled = small.join(edges, ["u", "v"], "left_anti").isEmpty() and edges.join(small, ["u", "v"], "left_anti").isEmpty()
-        edges = small
-        if settled:
+        edges, after = small, fingerprint(small)
+        if after == before:
             roots = edges.select(F.col("v").alias("node")).distinct()
             return (edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
                     .unionByName(roots.withColumn("component", F.col("node"))))
+        before = after
 
 
 def connected_components(nodes: DataFrame, links: DataFrame, node: str, link: str,
