@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import re
 
 from pyspark.sql import SparkSession
@@ -26,3 +27,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         return
     configured = spark.conf.get("spark.checkpoint.dir", None)
     sc.setCheckpointDir(configured or warehouse_fallback(spark, "spark.checkpoint.dir") + "/_checkpoints")
+
+
+def release_unused(spark: SparkSession) -> None:
+    """Let Spark delete shuffle files and checkpoints of tables that nothing refers to any more.
+
+    Spark does so only when the driver collects garbage, which an idle driver seldom does.
+    Loops with many small steps call this once a step, so their files do not pile up.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.java.lang.System.gc()

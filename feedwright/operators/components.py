@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.operators.checkpoints import ensure_checkpoint_dir
+from feedwright.operators.checkpoints import ensure_checkpoint_dir, release_unused
 
 
 def components_of_pairs(pairs: DataFrame, a: str, b: str) -> DataFrame:
@@ -38,6 +38,8 @@ def components_of_pairs(pairs: DataFrame, a: str, b: str) -> DataFrame:
             return (edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
                     .unionByName(roots.withColumn("component", F.col("node"))))
         before = after
+        del both, least, wide, near, small
+        release_unused(pairs.sparkSession)
 
 
 def connected_components(nodes: DataFrame, links: DataFrame, node: str, link: str,
