@@ -14,7 +14,7 @@ time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
@@ -67,3 +67,17 @@ def legacy_epoch_datetime(ms: Column | str) -> Column:
 def millis_between(later: Column | str, earlier: Column | str) -> Column:
     """``later - earlier`` in whole milliseconds, for two ``TIMESTAMP_NTZ`` values."""
     return F.timestamp_diff("MILLISECOND", _col(earlier), _col(later))
+
+
+def register_date_function(spark: SparkSession, name: str = "FN_CalculateDateTime") -> None:
+    """Let SQL call the legacy date conversion by ``name`` for the rest of the session.
+
+    The argument is epoch milliseconds, as a number or as text. NULL, text that is not a
+    whole number, and dates outside the years 1 to 9999 give NULL.
+    """
+    floored = lambda n, by: f"(({n}) - pmod({n}, {by}L)) DIV {by}L"
+    days = floored("try_cast(millis AS BIGINT)", MS_PER_DAY)
+    extra = floored(f"{floored(f'3 * ({days}) + 5', 10)} * 10 + 1", 3)
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}(millis STRING) RETURNS TIMESTAMP_NTZ
+        RETURN CASE WHEN try_cast(millis AS BIGINT) BETWEEN {FIRST_MS}L AND {LAST_MS}L THEN
+            timestampadd(MILLISECOND, {extra}, timestampadd(DAY, {days}, TIMESTAMP_NTZ '1970-01-01 00:00:00')) END""")

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from feedwright.functions.json import list_length
 from feedwright.functions.text import conditional_key, fold
 from feedwright.plans import sql_fragments as sql
+from feedwright.operators.checkpoints import ensure_checkpoint_dir
 from feedwright.operators.joins import flag_matches, lookup, match_coverage, unmatched_rows
 from feedwright.operators.profile import missing_profile
 from feedwright.plans.brands import brands
 from feedwright.plans.loads import item_rows
-from feedwright.plans.model import ITEM_LIST_PATH
+from feedwright.plans.model import ITEM_LIST_PATH, RECEIPT_ITEMS
 from feedwright.sources.feeds import RECEIPTS as RECEIPT_FEED
 from feedwright.sources.feeds import Feeds
 
@@ -72,6 +73,53 @@ def item_effective_barcode(spark: SparkSession, feeds_dir: str) -> DataFrame:
                        effective_barcode().alias("effective_barcode"))
 
 
+def items_missing_effective_barcode(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Items left without a barcode after user-flagged barcodes are applied, with all their fields."""
+    rows = items(Feeds(spark, feeds_dir))
+    return rows.filter(effective_barcode().isNull()).select("line_id", "item_pos", *[c for c in RECEIPT_ITEMS.columns if c != "item_pos"])
+
+
+def with_brand_or_fallback(rows: DataFrame, b: DataFrame) -> DataFrame:
+    """``rows`` with the brand that matches both codes, else the only brand with the barcode.
+
+    Adds ``brand_oid``, ``brand_name``, ``category`` and ``matched_on``. A row that matches
+    several brands on both codes appears once for each; a row without a brand appears once.
+    """
+    details = F.struct(F.col("brand_oid"), F.col("name").alias("brand_name"), F.col("category"))
+    sole = (b.filter("barcode is not null").groupBy(fold("barcode").alias("barcode"))
+            .agg(F.count("*").alias("_n"), F.first(details).alias("_brand")).filter("_n = 1"))
+    both = b.select(*BRAND_KEY, details.alias("_brand"))
+    found = lookup(rows, both, BRAND_KEY, BRAND_KEY, [both["_brand"].alias("_both")])
+    found = lookup(found, sole, ["barcode"], ["barcode"], [sole["_brand"].alias("_sole")])
+    matched = (F.when(F.col("_both").isNotNull(), "barcode,brand_code").when(F.col("_sole").isNotNull(), "barcode").otherwise("none"))
+    return found.select(*rows.columns, F.coalesce("_both", "_sole").alias("_brand"), matched.alias("matched_on")).select(
+        *rows.columns, "_brand.*", "matched_on")
+
+
+def brand_lookup_fallback(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Items with their brand by both codes, else by an unshared barcode, and which key matched."""
+    feeds = Feeds(spark, feeds_dir)
+    return with_brand_or_fallback(items(feeds).select("line_id", "item_pos", "receipt_oid", *BRAND_KEY), brands(feeds))
+
+
+def suggest_brand_codes(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """For items without a brand code, the code that most items of the same description carry.
+
+    Of equally frequent codes the smallest is suggested. ``support`` items carry it, of
+    ``donors`` items that have the description and any code.
+    """
+    ensure_checkpoint_dir(spark)
+    rows = (items(Feeds(spark, feeds_dir)).filter("description is not null")
+            .select("line_id", "item_pos", "receipt_oid", "description", "brand_code").checkpoint())
+    spelled = (rows.filter("brand_code is not null").groupBy(fold("description").alias("_text"), "brand_code").agg(F.count("*").alias("n")))
+    codes = spelled.groupBy("_text", fold("brand_code").alias("_code")).agg(F.sum("n").alias("n"), F.min("brand_code").alias("shown"))
+    best = (codes.groupBy("_text").agg(F.min(F.struct((-F.col("n")).alias("less"), F.col("shown"))).alias("b"), F.sum("n").alias("donors"))
+            .select("_text", F.col("b.shown").alias("suggested_code"), (-F.col("b.less")).alias("support"), "donors"))
+    lacking = rows.filter("brand_code is null").withColumn("_text", fold("description"))
+    return lacking.join(best, "_text").select("line_id", "item_pos", "receipt_oid", "description", "suggested_code", "support",
+                                              "donors", (F.col("support") / F.col("donors")).alias("share"))
+
+
 def _items_with_brand(feeds: Feeds) -> DataFrame:
     rows = items(feeds).select("line_id", "item_pos", "receipt_oid", "barcode", "brand_code", "quantity",
                                "final_price")

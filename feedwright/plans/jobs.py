@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.plans import loads
+from feedwright.plans.model import RECEIPTS
 from feedwright.sources.feeds import RECEIPTS as RECEIPT_FEED
 from feedwright.sources.feeds import Feeds
 from feedwright.sources.store import TableStore
@@ -48,6 +49,12 @@ def load_receipts(spark: SparkSession, feeds_dir: str, store: TableStore | None
     return loads.load_receipts(_store(spark, store), Feeds(spark, feeds_dir)).rows()
 
 
+def load_receipts_latest_version(spark: SparkSession, feeds_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Load the latest version of every receipt; returns the batch with the line each row came from."""
+    batch = loads.load_latest_receipts(_store(spark, store), Feeds(spark, feeds_dir)).batch
+    return spark.read.parquet(batch.version).select("receipt_id", "line_id", *RECEIPTS.columns)
+
+
 def load_receipt_items(spark: SparkSession, feeds_dir: str, store: TableStore | None = None) -> DataFrame:
     return loads.load_receipt_items(_store(spark, store), Feeds(spark, feeds_dir)).rows()
 

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions.casts import cast_failed, to_boolean, to_type
-from feedwright.functions.text import trimmed_length
+from feedwright.functions.text import fold, trimmed_length
 from feedwright.operators.constraints import missing_parents, unique_violations
 from feedwright.operators.joins import unmatched_rows
 from feedwright.operators.keys import distinct_rows
@@ -137,10 +137,10 @@ def set_rejects_aside(store: TableStore, feeds: Feeds, feed: str) -> None:
     store.publish({f"{feed}_rejects": (REPLACE, [store.write_version(f"{feed}_rejects", rejects)])})
 
 
-def stage_batch(store: TableStore, spec: TableSpec, rows: DataFrame, start: int = 0) -> Batch:
-    """Key ``rows`` and write them as an unpublished version of ``spec``'s table."""
+def stage_batch(store: TableStore, spec: TableSpec, rows: DataFrame, start: int = 0, keep: tuple[str, ...] = ()) -> Batch:
+    """Key ``rows`` and write them, with the columns ``keep`` beside the table's, as an unpublished version."""
     keyed = assign_ids(rows, spec.id_column, start=start)
-    helpers = [c for c in (CAST_ERRORS, LINES) if c in keyed.columns]
+    helpers = [c for c in (CAST_ERRORS, LINES, *keep) if c in keyed.columns]
     out = keyed.select(*spec.schema.fieldNames(), *helpers)
     return Batch(store.spark, spec, store.write_version(spec.name, out))
 
@@ -199,11 +199,38 @@ def load_brands(store: TableStore, feeds: Feeds) -> LoadResult:
     return load(store, stage_brands(store, feeds))
 
 
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """The latest version of every receipt, by modify date, then arrival, then ``line_id``.
+
+    A missing modify date counts as the oldest. Rows without a receipt id are all kept.
+    """
+    newest = (rows.filter("receipt_oid is not null").groupBy(fold("receipt_oid"))
+              .agg(F.max(F.struct("modified_at", "arrived_at", "line_id")).alias("v")).select("v.line_id"))
+    return rows.join(newest, "line_id", "left_semi").unionByName(rows.filter("receipt_oid is null"))
+
+
+def load_latest_receipts(store: TableStore, feeds: Feeds) -> LoadResult:
+    """As :func:`load_receipts`, over the latest version of each receipt only.
+
+    Older versions are set aside in the table ``receipts_superseded``.
+    """
+    feeds = feeds.land(store, RECEIPT_FEED)
+    set_rejects_aside(store, feeds, RECEIPT_FEED)
+    rows = receipt_rows(feeds.documents(RECEIPT_FEED), keep=("line_id", "arrived_at"))
+    latest = latest_versions(rows)
+    older = store.write_version("receipts_superseded", rows.join(latest.select("line_id"), "line_id", "left_anti"))
+    store.publish({"receipts_superseded": (REPLACE, [older])})
+    return _load_flagged(store, stage_batch(store, RECEIPTS, latest.drop("arrived_at"), keep=("line_id",)))
+
+
 def load_receipts(store: TableStore, feeds: Feeds) -> LoadResult:
     """Receipts of users that are not stored are kept, and listed in the table ``receipts_unknown_user``."""
     feeds = feeds.land(store, RECEIPT_FEED)
     set_rejects_aside(store, feeds, RECEIPT_FEED)
-    batch = stage_receipts(store, feeds.documents(RECEIPT_FEED))
+    return _load_flagged(store, stage_receipts(store, feeds.documents(RECEIPT_FEED)))
+
+
+def _load_flagged(store: TableStore, batch: Batch) -> LoadResult:
     orphans = unmatched_rows(batch.rows(), stored(store, "users"), ["user_oid"]).select("receipt_id", "receipt_oid", "user_oid")
     flags = store.write_version("receipts_unknown_user", orphans)
     store.publish({"receipts_unknown_user": (REPLACE, [flags])})

@@ -23,9 +23,12 @@ from feedwright.sources.store import TableStore
 # Names under which the three exports of the receipts model are staged.
 USERS, BRANDS, RECEIPTS = "users", "brands", "receipts"
 FEEDS = (USERS, BRANDS, RECEIPTS)
+# Receipts mailed by a shop's till, in the form of the receipts export.
+ERECEIPTS = "ereceipts"
 
 # Line-table file names inside a feed folder, per feed.
-LINE_TABLES = {USERS: "user_feed.parquet", BRANDS: "brand_feed.parquet", RECEIPTS: "receipt_feed.parquet"}
+LINE_TABLES = {USERS: "user_feed.parquet", BRANDS: "brand_feed.parquet", RECEIPTS: "receipt_feed.parquet",
+               ERECEIPTS: "ereceipt_feed.parquet"}
 
 LINE_COLUMNS = ("line_id", "file_name", "line_no", "payload")
 

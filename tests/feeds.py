@@ -38,14 +38,15 @@ RECEIPTS = [
 ARRIVED = datetime(2021, 1, 5, tzinfo=timezone.utc)
 
 
-def write_feeds(spark: SparkSession, users=USERS, brands=BRANDS, receipts=RECEIPTS) -> str:
+def write_feeds(spark: SparkSession, users=USERS, brands=BRANDS, receipts=RECEIPTS, ereceipts=()) -> str:
     """Write the three feeds as line tables in a new folder and return it."""
     folder = tempfile.mkdtemp(prefix="run-feeds-", dir="/tmp")
     for name, lines in (("user_feed", users), ("brand_feed", brands)):
         rows = [(i + 1, f"{name}.json", i + 1, text) for i, text in enumerate(lines)]
         spark.createDataFrame(rows, "line_id bigint, file_name string, line_no int, payload string") \
             .coalesce(1).write.parquet(f"{folder}/{name}.parquet")
-    rows = [(i + 1, "receipts.json", i + 1, ARRIVED, text) for i, text in enumerate(receipts)]
-    spark.createDataFrame(rows, "line_id bigint, file_name string, line_no int, arrived_at timestamp, payload string") \
-        .coalesce(1).write.parquet(f"{folder}/receipt_feed.parquet")
+    for name, lines in (("receipt_feed", receipts), ("ereceipt_feed", ereceipts)):
+        rows = [(i + 1, f"{name}.json", i + 1, ARRIVED, text) for i, text in enumerate(lines)]
+        spark.createDataFrame(rows, "line_id bigint, file_name string, line_no int, arrived_at timestamp, payload string") \
+            .coalesce(1).write.parquet(f"{folder}/{name}.parquet")
     return folder
