@@ -94,6 +94,26 @@ def test_near_duplicates(docs, nothing, texts):
     assert near_dedup.near_duplicates(nothing).isEmpty()
 
 
+def test_near_duplicates_within_a_template(spark):
+    # Made-up texts: all share a template but for nine words, and 150 of them have a near copy.
+    draw = random.Random(1)
+
+    def edited(words, edits):
+        words = list(words)
+        for at in draw.sample(range(len(words)), edits):
+            words[at] = f"e{draw.random()}"
+        return words
+
+    texts = [edited([f"t{i}" for i in range(200)], 9) for _ in range(600)]
+    texts += [edited(texts[i], 10) for i in range(150)]
+    sets = [set(zip(words, words[1:])) for words in texts]
+    linked = [(j, i) for i in range(len(sets)) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    assert linked == [(i, 600 + i) for i in range(150)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs, width=2).collect()}
+    assert got == {i: i - 600 if i >= 600 else i for i in range(750)}
+
+
 def test_languages(docs, nothing, texts):
     model = language_id.fit_language_model(docs, F.col("doc_id") % 3 != 1)
     got = {r.doc_id: r for r in language_id.identify_language(docs, model).collect()}
