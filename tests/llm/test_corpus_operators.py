@@ -154,6 +154,19 @@ def test_urls(spark):
     assert host_reputation.judge_urls(pages, outcomes.limit(0), rules).filter("verdict = 'allow'").count() == 5
 
 
+def test_hosts_without_labels_are_judged_by_what_stands_above(spark):
+    # Made-up hosts: those of one domain and of one suffix are bad, all others good.
+    outcomes = [(f"h{i}.{name}", bad) for i in range(5) for name, bad in (("bad.com", 1), ("good.com", 0), ("fine.com", 0), ("fair.org", 0))
+                for _ in range(20)] + [(f"www.d{i}.evil", 1) for i in range(5) for _ in range(20)]
+    urls = ["new.bad.com", "new.good.com", "new.evil", "new.org", "h1.bad.com", "h1.good.com", "new.other"]
+    pages = spark.createDataFrame([(i, f"http://{u}/") for i, u in enumerate(urls)], "page_id long, url string")
+    judged = host_reputation.judge_urls(pages, spark.createDataFrame(outcomes, "host string, bad int"), {})
+    assert {r.host for r in judged.collect() if r.verdict == "block"} == {"new.bad.com", "new.evil", "h1.bad.com"}
+    # One label for each host tells nothing of how far hosts differ.
+    single = spark.createDataFrame([("a.x", 0), ("b.y", 1)], "host string, bad int")
+    assert host_reputation.judge_urls(pages, single, {}).count() == len(urls)
+
+
 def test_archives_round_trip(spark, scratch):
     long = "<p>é</p>" * 40
     pages = spark.createDataFrame([(3, "http://a/ b\n", long), (1, None, long), (2, "u", None), (4, "u", ""), (5, "u", "short"), (6, "u", "short")],
