@@ -57,8 +57,8 @@ def _estimate(groups: list[str], sums: DataFrame, share: float) -> DataFrame:
     total = sums.agg(F.sum("n").alias("tn"), F.array(*(F.sum(F.col("s")[i]) for i in range(SIZE))).alias("ts"),
                      F.array(*(F.sum(F.col("ss")[i]) for i in range(SIZE * (SIZE + 1) // 2))).alias("tss"))
     upper = np.triu_indices(SIZE)
-    # Trimming shrinks the scatter; a normal sample cut to ``share`` needs about this factor.
-    widen = 1 + 0.8 * (1 - share)
+    # Trimming shrinks the scatter; a normal sample in seven dimensions cut to ``share`` needs about this factor.
+    widen = 1 + 1.37 * (1 - share)
 
     def solve(batches):
         for frame in batches:
@@ -86,12 +86,13 @@ def _distance(x: str) -> Column:
     return sum(terms[1:], terms[0])
 
 
-def robust_outliers(rows: DataFrame, groups: list[str], x: str = "_x", share: float = 0.75, steps: int = 2,
+def robust_outliers(rows: DataFrame, groups: list[str], x: str = "_x", share: float = 0.5, steps: int = 2,
                     distance: str = "distance") -> DataFrame:
     """``rows`` with the squared Mahalanobis distance of their vector from its group's robust centre.
 
     ``groups`` are text columns without NULL. Each step keeps the ``share`` of every
-    group that lies nearest. A small group leans on the estimate over all rows.
+    group that lies nearest: with half of it, junk of one kind stands out even where it
+    makes up a third of a group. A small group leans on the estimate over all rows.
     """
     kept = rows
     for step in range(steps + 1):

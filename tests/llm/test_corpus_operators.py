@@ -143,6 +143,18 @@ def test_quality_rules(docs, nothing, texts):
     assert not any(r.kept for r in quality_rules.judge_quality(docs.filter("doc_id < 3")).collect())
 
 
+def test_junk_that_makes_up_a_third_of_a_source_is_dropped(spark):
+    # Made-up texts: plain prose, and junk of one kind full of capitals, digits and symbols.
+    draw = random.Random(5)
+    word = lambda letters, low, high: "".join(draw.choices(letters, k=draw.randint(low, high)))
+    rows = [(i, " ".join(word("ABCDEF0123456789#$%", 5, 14) if i % 3 == 0 else word("aeinorst", 2, 8) for _ in range(draw.randint(80, 200))), "en", "s")
+            for i in range(600)]
+    judged = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert not any(r.base_failed for r in judged)
+    assert not any(r.kept for r in judged if r.doc_id % 3 == 0)
+    assert sum(r.kept for r in judged if r.doc_id % 3) >= 396
+
+
 def test_urls(spark):
     pages = spark.createDataFrame([(1, "HTTP://A.Example.org/es/1?x"), (2, "http://example.org"), (3, None), (4, "no scheme"), (5, "x://bad.test/p#f"),
                                    (6, "x://notexample.org/es/")], "page_id long, url string")
