@@ -12,10 +12,14 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.llm import exact_dedup, host_reputation, language_id, mixing, near_dedup, packing, quality_rank, quality_rules, suffix_dedup, warc
+from feedwright.llm import (exact_dedup, hard_negatives, host_reputation, language_id, lexical_search, license_scan, mixing, near_dedup, packing,
+                            quality_rank, quality_rules, suffix_dedup, warc)
+from feedwright.llm.license_templates import LICENSES
 from feedwright.operators.checkpoints import ensure_checkpoint_dir
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+# Short notices that are counted wherever they stand.
+LICENSE_NOTICES = (("mit", "under the mit license"), ("apache-2", "apache license version 2"), ("cc-by-nc", "cc by nc"))
 # Target weights by domain, then language within it; sources of a language share alike.
 MIX_LEVELS = ("domain", "lang", "source")
 MIX_WEIGHTS = {("web",): 0.6, ("curated",): 0.4, ("web", "en"): 0.55, ("web", "fr"): 0.15, ("web", "de"): 0.15, ("web", "es"): 0.15,
@@ -115,3 +119,31 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.fit_language_model(docs, ~held_out)
     return (language_id.identify_language(docs.select("doc_id", "text"), model)
             .select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that every document names or quotes, and where its short notices stand.
+
+    ``score`` grows with the longest wording found: half for two words, near 1 for a whole license text.
+    """
+    found = license_scan.scan_licenses(table(spark, folder, "documents"), [*LICENSE_NOTICES, *LICENSES])
+    notices = F.filter("matches", lambda m: m["wording"] < len(LICENSE_NOTICES))
+    places = F.transform(notices, lambda m: m["first"])
+    labels = lambda matches: F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+    longest = F.coalesce(F.array_max(F.transform("matches", lambda m: m["last"] - m["first"] + 1)), F.lit(0))
+    return found.select("doc_id", "n_words", F.size(notices).cast("long").alias("n_base"), F.array_min(places).alias("first_word"),
+                        F.array_max(places).alias("last_word"), labels(notices).alias("base_labels"), labels(F.col("matches")).alias("labels"),
+                        (longest / (longest + 2)).alias("score"))
+
+
+def mined_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; the labels of every seventh are shifted by one."""
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), shifted.alias("label"), F.col("embedding").alias("vector"))
+    return hard_negatives.mine_hard_negatives(vectors, vectors.filter("id % 100 = 0"))
+
+
+def searched_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that answer each benchmark item best."""
+    docs = table(spark, folder, "documents")
+    return lexical_search.search(docs, lexical_search.index_documents(docs), table(spark, folder, "benchmark"))
