@@ -245,7 +245,7 @@ def load_receipt_items(store: TableStore, feeds: Feeds) -> LoadResult:
 
 # ---------------------------------------------------------------- full refresh
 
-def _concurrently(work: dict[str, Callable[[], T]]) -> dict[str, T]:
+def concurrently(work: dict[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent Spark actions from one thread each and collect their results.
 
     The four tables' jobs do not depend on each other; submitted together,
@@ -261,7 +261,7 @@ def stage_all(store: TableStore, feeds: Feeds) -> dict[str, Batch]:
     """Stage the four batches of one run (nothing is published). The receipts feed is parsed once for both its tables."""
     feeds = feeds.land(store, RECEIPT_FEED)
     receipt_docs = feeds.documents(RECEIPT_FEED)
-    return _concurrently({
+    return concurrently({
         "users": lambda: stage_users(store, feeds),
         "brands": lambda: stage_brands(store, feeds),
         "receipts": lambda: stage_receipts(store, receipt_docs),
@@ -272,7 +272,7 @@ def stage_all(store: TableStore, feeds: Feeds) -> dict[str, Batch]:
 def check_all(batches: dict[str, Batch]) -> dict[str, dict[str, int]]:
     """Violations of every rule for each table; items are checked against the run's receipts."""
     receipts = batches["receipts"].rows()
-    return _concurrently({t: (lambda t=t: batches[t].checks(receipts if t == "receipt_items" else None))
+    return concurrently({t: (lambda t=t: batches[t].checks(receipts if t == "receipt_items" else None))
                           for t in LOAD_ORDER})
 
 
@@ -297,7 +297,7 @@ def full_refresh(store: TableStore, feeds: Feeds) -> DataFrame:
     ok = all(sum(c.values()) == 0 for c in checks.values())
     if ok:
         store.publish({t: (REPLACE, [batches[t].version]) for t in reversed(LOAD_ORDER)})
-    counts = _concurrently({t: batches[t].count for t in LOAD_ORDER})
+    counts = concurrently({t: batches[t].count for t in LOAD_ORDER})
     rows = [(t, counts[t], sum(checks[t].values()), ok) for t in LOAD_ORDER]
     return store.spark.createDataFrame(rows, "table_name string, batch_rows bigint, violations bigint, written boolean")
 
@@ -309,7 +309,7 @@ def reset_target_tables(store: TableStore) -> None:
 
 def scan_tables(store: TableStore) -> DataFrame:
     """Read every target table in full and count its rows."""
-    counts = _concurrently({t: stored(store, t).count for t in LOAD_ORDER})
+    counts = concurrently({t: stored(store, t).count for t in LOAD_ORDER})
     rows = [(t, counts[t]) for t in LOAD_ORDER]
     return store.spark.createDataFrame(rows, "table_name string, stored_rows bigint")
 

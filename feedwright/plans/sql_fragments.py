@@ -139,6 +139,13 @@ ITEMS = f"""item_lists AS (
   FROM item_elements
 )"""
 
+# The latest version of every receipt; receipts without an id are all kept.
+LATEST_RECEIPTS = f"""latest_receipts AS (
+  SELECT *, count(*) OVER (PARTITION BY {fold('receipt_oid')}) AS deliveries FROM receipts
+  QUALIFY receipt_oid IS NULL OR row_number() OVER (PARTITION BY {fold('receipt_oid')}
+                                                    ORDER BY modified_at DESC NULLS LAST, arrived_at DESC, line_id DESC) = 1
+)"""
+
 
 def with_ctes(*parts: str) -> str:
     """``WITH`` clause of the staged feeds plus the given CTEs."""

@@ -65,10 +65,13 @@ class TableStore:
     def _log_path(self) -> str:
         return f"{self.root}/_log"
 
-    def write_version(self, table: str, df: DataFrame) -> str:
-        """Write ``df`` as a new, unpublished version of ``table``; return its folder."""
+    def write_version(self, table: str, df: DataFrame, by: Iterable[str] = ()) -> str:
+        """Write ``df`` as a new, unpublished version of ``table``; return its folder.
+
+        ``by`` names columns whose values become subfolders.
+        """
         path = new_folder(f"{self.root}/{table}")
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").partitionBy(*by).parquet(path)
         return path
 
     def _log(self) -> list:
