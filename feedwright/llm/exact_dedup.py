@@ -138,7 +138,8 @@ def duplicate_groups(docs: DataFrame, in_snapshot: Column, doc_id: str = "doc_id
     side = lambda old: (digests.filter(F.col("_old") == old).groupBy("text_sha256")
                         .agg(best.alias("best"), F.count("*").alias("size")))
     held, arrived = side(True).checkpoint(), side(False)
-    buckets = held.count() // FILTER_KEYS + 1
+    # Neither side may gather in few buckets: a first load has all its documents on one side.
+    buckets = digests.count() // FILTER_KEYS + 1
     screened = screen(arrived, snapshot_filters(held, buckets), buckets).checkpoint()
 
     met = (screened.filter("screened").select("text_sha256", F.col("best").alias("new_best"), F.col("size").alias("new_size"))

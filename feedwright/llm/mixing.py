@@ -10,6 +10,7 @@ epochs of its documents and a token-prefix of one more, in a seeded order.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
@@ -31,8 +32,12 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tupl
 
     ``weights`` maps paths from the root, such as ``("web", "en")``, to weights among
     siblings; a path it does not name weighs 1. At every node the budget is shared so
-    that each child gets its weight's part or all it has room for.
+    that each child gets its weight's part or all it has room for. A leaf under a weight of 0
+    has no room, so nothing is set aside for it.
     """
+    fits = lambda path: reduce(Column.__and__, (F.col(level).eqNullSafe(F.lit(name)) for level, name in zip(levels, path, strict=False)), F.lit(True))
+    for path in (path for path, value in weights.items() if value == 0):
+        leaves = leaves.withColumn("room", F.when(fits(path), F.lit(0)).otherwise(F.col("room")))
     nodes = leaves.agg(F.least(total, F.coalesce(F.sum("room"), F.lit(0)).cast("double")).alias("budget"))
     above: list[str] = []
     for depth in range(len(levels)):
@@ -40,10 +45,7 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tupl
         weight = F.lit(1.0)
         for path, value in weights.items():
             if len(path) == depth + 1:
-                fits = F.lit(True)
-                for level, name in zip(levels, path, strict=False):
-                    fits = fits & F.col(level).eqNullSafe(F.lit(name))
-                weight = F.when(fits, F.lit(float(value))).otherwise(weight)
+                weight = F.when(fits(path), F.lit(float(value))).otherwise(weight)
         children = leaves.groupBy(*keys).agg(F.sum("room").cast("double").alias("room")).withColumn("weight", weight)
         if above:
             parent = nodes.select(*(F.col(k).alias(f"_{k}") for k in above), "budget")

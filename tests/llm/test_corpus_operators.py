@@ -28,7 +28,7 @@ def texts() -> list[str | None]:
     edited = base.split()
     edited[60] = "changed"
     out = [None, "", " \n\t", "x", "one two", "12 34 ###", base, base, base.replace(" ", "\n"), " ".join(edited), "Prefix! " + base, "ha " * 400,
-           _prose("fr", 30) + " " + base[100:400], "é\u2028\u0000 ß  end ", _prose("en", 9000)]
+           _prose("fr", 30) + " " + base[100:400], "é\u2028\u0000 ß  end <|endoftext|> on", _prose("en", 9000)]
     return out + [_prose("en" if i % 2 else "fr", 60) for i in range(80)]
 
 
@@ -198,7 +198,6 @@ def test_packing(docs, nothing, texts):
     from feedwright.llm.queries import tokenizer_json
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_str(tokenizer_json())
-    tokenizer.encode_special_tokens = True
     ids = [np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, packing.END_ID], "<u4") for t in texts]
     rows = packing.pack_documents(docs, tokenizer_json(), length=256).collect()
     assert sum(r.length for r in rows) == sum(map(len, ids))
@@ -228,3 +227,23 @@ def test_mixing_follows_weights_and_hands_shortages_to_siblings(spark, nothing):
     assert abs(used["fr", "s3"] - 1025) <= 5 and abs(used["en", "s2"] - 200) <= 5 and abs(used["en", "s1"] - 825) <= 5
     assert chosen.groupBy("doc_id", "epoch").count().filter("count > 1").isEmpty()
     assert mixing.mix_sources(nothing, ["lang", "source"], {}).isEmpty()
+
+
+def test_no_budget_is_set_aside_for_a_weight_of_zero(spark):
+    rows = [(i, "a b c d e", lang, source) for i, (lang, source) in enumerate([("en", "s1")] * 40 + [("en", "s2")] * 400 + [("fr", "s3")] * 400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    chosen = mixing.mix_sources(docs, ["lang", "source"], {("en",): 3, ("fr",): 1, ("en", "s2"): 0}, share=0.4, epochs=1)
+    used = {(r.lang, r.source): r.t for r in chosen.groupBy("lang", "source").agg(F.sum("tokens").alias("t")).collect()}
+    # 1680 tokens: English has room for the 200 of s1 only, so French takes the rest.
+    assert used["en", "s1"] == 200 and abs(used["fr", "s3"] - 1480) <= 5 and ("en", "s2") not in used
+
+
+@pytest.mark.parametrize("archived", [0, 10])
+def test_screening_groups_grow_with_the_arriving_batch(spark, monkeypatch, archived):
+    monkeypatch.setattr(exact_dedup, "FILTER_KEYS", 50)
+    seen = []
+    screen = exact_dedup.screen
+    monkeypatch.setattr(exact_dedup, "screen", lambda groups, filters, buckets: seen.append(buckets) or screen(groups, filters, buckets))
+    docs = spark.range(1000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    assert exact_dedup.duplicate_groups(docs, F.col("doc_id") < archived).filter("kept").count() == 1000
+    assert seen == [21]
