@@ -18,7 +18,8 @@ from feedwright.operators.checkpoints import ensure_checkpoint_dir
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents whose language cannot be told."""
     model = language_id.fit_language_model(docs)
-    return language_id.identify_language(docs, model, rejected="_rejected").filter(~F.col("_rejected")).select(*docs.columns)
+    told = language_id.identify_language(docs, model, language="_language", score="_score", rejected="_rejected")
+    return told.filter(~F.col("_rejected")).select(*docs.columns)
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
