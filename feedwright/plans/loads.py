@@ -43,6 +43,8 @@ from feedwright.sources.feeds import Feeds
 from feedwright.sources.store import APPEND, REPLACE, TableStore
 
 LINES = "_lines"
+# Dates of a user that do not convert: they block the users load, but are no entries of the cast report.
+DATE_ERRORS = "_date_errors"
 
 T = TypeVar("T")
 RULES = ("unique", "not_null", "width", "cast", "reference")
@@ -55,15 +57,14 @@ def user_rows(docs: DataFrame, dates: str = "exact") -> DataFrame:
 
     Rows equal in the seven fields, dates converted and texts folded, are one
     row; ``is_active`` is converted after that. ``_lines`` counts the lines
-    behind each row and ``_cast_errors`` their failed conversions.
+    behind each row, ``_cast_errors`` and ``_date_errors`` their failed conversions.
     """
     raw = raw_fields(docs, USERS, keep=[])
     moments = ["created_at", "last_login_at"]
-    failed = [cast_failed("is_active", to_boolean("is_active"))]
-    failed += [cast_failed(c, to_type(c, USERS.field(c).type, dates)) for c in moments]
-    raw = raw.withColumn(CAST_ERRORS, sum((f.cast("int") for f in failed[1:]), failed[0].cast("int")))
+    failed = [cast_failed(c, to_type(c, USERS.field(c).type, dates)).cast("int") for c in moments]
+    raw = raw.withColumns({CAST_ERRORS: cast_failed("is_active", to_boolean("is_active")).cast("int"), DATE_ERRORS: failed[0] + failed[1]})
     dated = convert(raw, USERS, dates, only=moments, count_errors=False)
-    rows = distinct_rows(dated, USERS.columns, sums={LINES: F.lit(1), CAST_ERRORS: F.col(CAST_ERRORS)})
+    rows = distinct_rows(dated, USERS.columns, sums={LINES: F.lit(1), CAST_ERRORS: F.col(CAST_ERRORS), DATE_ERRORS: F.col(DATE_ERRORS)})
     return rows.withColumn("is_active", to_boolean("is_active"))
 
 
@@ -106,6 +107,11 @@ class Batch:
     def count(self) -> int:
         return self._written().count()
 
+    def unreadable_dates(self) -> int:
+        """Dates that did not convert and are not counted by :meth:`checks`."""
+        written = self._written()
+        return written.agg(F.sum(DATE_ERRORS)).first()[0] or 0 if DATE_ERRORS in written.columns else 0
+
     def checks(self, parent: DataFrame | None = None) -> dict[str, int]:
         """Violations per rule; ``parent`` holds the rows an enforced reference must find.
 
@@ -140,7 +146,7 @@ def set_rejects_aside(store: TableStore, feeds: Feeds, feed: str) -> None:
 def stage_batch(store: TableStore, spec: TableSpec, rows: DataFrame, start: int = 0, keep: tuple[str, ...] = ()) -> Batch:
     """Key ``rows`` and write them, with the columns ``keep`` beside the table's, as an unpublished version."""
     keyed = assign_ids(rows, spec.id_column, start=start)
-    helpers = [c for c in (CAST_ERRORS, LINES, *keep) if c in keyed.columns]
+    helpers = [c for c in (CAST_ERRORS, DATE_ERRORS, LINES, *keep) if c in keyed.columns]
     out = keyed.select(*spec.schema.fieldNames(), *helpers)
     return Batch(store.spark, spec, store.write_version(spec.name, out))
 
@@ -176,6 +182,7 @@ class LoadResult:
 def load(store: TableStore, batch: Batch, parent: DataFrame | None = None, action: str = REPLACE) -> LoadResult:
     """Check a staged batch and publish it (replacing or appending) only if every check is zero."""
     violations = batch.checks(parent)
+    violations["cast"] += batch.unreadable_dates()
     ok = sum(violations.values()) == 0
     if ok:
         store.publish({batch.spec.name: (action, [batch.version])})

@@ -46,6 +46,14 @@ def test_an_unreadable_login_date_blocks_the_users_load(spark):
     assert sorted(r.user_id for r in rows) == [1, 2] and not store.exists("users")
 
 
+def test_the_check_report_counts_the_listed_cast_failures(spark):
+    soon = USERS[2].replace('"role"', '"lastLogin":{"$date":"soon"},"role"')
+    feeds = write_feeds(spark, users=[USERS[0], soon, USERS[2].replace("u2", "u4").replace("false", '"no"')])
+    listed = checks.cast_failures(spark, feeds).filter("table_name = 'users'").count()
+    report = {(r.table_name, r.rule): r.violations for r in checks.load_check_report(spark, feeds).collect()}
+    assert report["users", "cast"] == listed == 1
+
+
 def test_every_column_of_loaded_rows(spark):
     feeds, store = write_feeds(spark), TableStore.default(spark, "columns")
     user = {r.user_oid: r for r in jobs.load_users(spark, feeds, store).collect()}["u1"]
