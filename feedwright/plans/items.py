@@ -14,6 +14,7 @@ from feedwright.functions.json import list_length
 from feedwright.functions.text import conditional_key, fold
 from feedwright.plans import sql_fragments as sql
 from feedwright.operators.checkpoints import ensure_checkpoint_dir
+from feedwright.operators.containment import names_in_texts, tidy
 from feedwright.operators.joins import flag_matches, lookup, match_coverage, unmatched_rows
 from feedwright.operators.profile import missing_profile
 from feedwright.plans.brands import brands
@@ -102,6 +103,24 @@ def brand_lookup_fallback(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return with_brand_or_fallback(items(feeds).select("line_id", "item_pos", "receipt_oid", *BRAND_KEY), brands(feeds))
 
 
+def brands_named_in_items(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Brands whose name stands, exactly or nearly, in the text of an item that no code ties to a brand.
+
+    ``similarity`` is the share of the name's three-character pieces that the item's brand code
+    and description hold; 0.8 of them must be there.
+    """
+    ensure_checkpoint_dir(spark)
+    feeds = Feeds(spark, feeds_dir)
+    known = brands(feeds).checkpoint()
+    rows = items(feeds).select("line_id", "item_pos", "receipt_oid", "description", *BRAND_KEY)
+    text = tidy(F.concat_ws(" ", "brand_code", "description"))
+    open_ = (with_brand_or_fallback(rows, known).filter("matched_on = 'none'")
+             .select("line_id", "item_pos", "receipt_oid", text.alias("text")).checkpoint())
+    named = known.select(tidy(F.col("name")).alias("name"), "brand_oid", F.col("name").alias("brand_name"))
+    found = names_in_texts(named.filter("name is not null").select("name"), open_.select("text"))
+    return open_.join(found.join(named, "name"), "text").select("line_id", "item_pos", "receipt_oid", "brand_oid", "brand_name", "similarity")
+
+
 def suggest_brand_codes(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """For items without a brand code, the code that most items of the same description carry.
 
@@ -230,6 +249,18 @@ FROM items i LEFT JOIN brands b
   ON {sql.fold('b.barcode')} = {sql.fold('i.barcode')} AND {sql.fold('b.brand_code')} = {sql.fold('i.brand_code')}
 """
 
+_TIDY = lambda text: f"trim(regexp_replace(lower({text}), '[ \\t\\r\\n]+', ' ', 'g'))"
+_PIECES = lambda text: f"list_distinct([substr({text}, i, 3) FOR i IN range(1, length({text}) - 1)])"
+BRANDS_NAMED_IN_ITEMS_SQL = sql.with_ctes(sql.BRANDS, sql.RECEIPTS, sql.ITEMS) + f""", open_items AS (
+  SELECT line_id, item_pos, receipt_oid, {_TIDY("concat_ws(' ', brand_code, description)")} AS text FROM items i
+  WHERE NOT {_MATCH_BOTH} AND (SELECT count(*) FROM brands b WHERE {sql.fold('b.barcode')} = {sql.fold('i.barcode')}) <> 1
+), texts AS (SELECT DISTINCT text FROM open_items WHERE length(text) > 2),
+names AS (SELECT DISTINCT {_TIDY('name')} AS tidy, {_PIECES(_TIDY('name'))} AS pieces FROM brands WHERE length({_TIDY('name')}) > 2),
+found AS (SELECT text, tidy, len(list_filter(pieces, lambda p: contains(text, p))) / len(pieces) AS similarity FROM texts, names)
+SELECT line_id, item_pos, receipt_oid, brand_oid, b.name AS brand_name, similarity
+FROM open_items JOIN found USING (text) JOIN brands b ON {_TIDY('b.name')} = tidy WHERE similarity >= 0.8
+"""
+
 BRAND_RECEIPT_COUNTS_SQL = f"""
 SELECT brand_oid, min(brand_name) AS brand_name, count(DISTINCT lower(rtrim(receipt_oid))) AS receipts,
        count(*) AS items, CAST(sum(quantity) AS BIGINT) AS quantity_sum, CAST(sum(final_price) AS DECIMAL(20, 2)) AS spend_sum

@@ -59,7 +59,7 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return len(matches) > 0 and all(m.isDirectory() for m in matches)
 
 
-def _run_to_sink(df: DataFrame, root: str, name: str) -> str:
+def run_to_sink(df: DataFrame, root: str, name: str) -> str:
     """Append ``df`` to a Parquet sink until the available input is processed."""
     sink = f"{root}/{name}"
     query = (df.writeStream.format("parquet").option("path", sink)
@@ -80,8 +80,8 @@ def stream_receipt_ingest(spark: SparkSession, feeds_dir: str, files_per_batch:
     staged = receipt_line_stream(spark, feeds_dir, files_per_batch)
     rows = receipt_rows(valid_documents(staged), keep=("line_id",)).select("line_id", *RECEIPTS.columns)
     rejects = staged.filter(~F.col("is_valid")).select("feed", "line_id", "file_name", "line_no", "payload")
-    sink = _run_to_sink(rows, root, "receipts")
-    _run_to_sink(rejects, root, "rejected_lines")
+    sink = run_to_sink(rows, root, "receipts")
+    run_to_sink(rejects, root, "rejected_lines")
     return _read_sink(spark, sink, rows.schema)
 
 
@@ -91,7 +91,7 @@ def stream_receipt_item_ingest(spark: SparkSession, feeds_dir: str, files_per_ba
     root = root or stream_root(spark, "item_ingest", feeds_dir)
     staged = receipt_line_stream(spark, feeds_dir, files_per_batch)
     rows = item_rows(valid_documents(staged)).select(*ITEM_COLUMNS)
-    return _read_sink(spark, _run_to_sink(rows, root, "receipt_items"), rows.schema)
+    return _read_sink(spark, run_to_sink(rows, root, "receipt_items"), rows.schema)
 
 
 def stream_spend_by_status(spark: SparkSession, feeds_dir: str, files_per_batch: int | None = None,
@@ -141,4 +141,4 @@ def stream_unknown_user_alerts(spark: SparkSession, feeds_dir: str, files_per_ba
     else:
         alerts = (rows.filter(F.col("user_oid").isNotNull())
                   .join(known, fold(rows["user_oid"]) == F.col("_p0"), "left_anti"))
-    return _read_sink(spark, _run_to_sink(alerts, root, "alerts"), alerts.schema)
+    return _read_sink(spark, run_to_sink(alerts, root, "alerts"), alerts.schema)
