@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.plans import loads
+from feedwright.plans import sql_fragments as sql
 from feedwright.plans.model import RECEIPTS
 from feedwright.sources.feeds import RECEIPTS as RECEIPT_FEED
 from feedwright.sources.feeds import Feeds
 from feedwright.sources.store import TableStore
+from feedwright.sources.stored_keys import write_keys
 
 # The receipts store the loads share unless a store is passed.
 TABLES = "tables"
@@ -83,11 +85,20 @@ def append_receipt_batch(spark: SparkSession, feeds_dir: str, store: TableStore
     docs = Feeds(spark, feeds_dir).land(target, RECEIPT_FEED).documents(RECEIPT_FEED)
     early = F.col("arrived_at") < F.lit(split_at)
     earlier = loads.stage_receipts(target, docs.filter(early))
-    target.publish({"receipts": (loads.REPLACE, [earlier.version])})
+    keys = lambda batch: [write_keys(target, loads.STORED_RECEIPT_KEYS, batch.rows(), "receipt_oid")]
+    target.publish({"receipts": (loads.REPLACE, [earlier.version]), loads.STORED_RECEIPT_KEYS: (loads.REPLACE, keys(earlier))})
     later = loads.stage_receipts(target, docs.filter(~early), start=earlier.count())
-    collisions = loads.receipt_collisions(earlier.rows(), later.rows())
+    collisions = loads.receipt_collisions(target, later.rows())
     checks = later.checks()
     checks["unique"] = collisions.count()
     if sum(checks.values()) == 0:
-        target.publish({"receipts": (loads.APPEND, [later.version])})
+        target.publish({"receipts": (loads.APPEND, [later.version]), loads.STORED_RECEIPT_KEYS: (loads.APPEND, keys(later))})
     return collisions
+
+
+# Reference SQL (DuckDB) for the ids that block the later batch, for tests.
+APPEND_RECEIPT_BATCH_SQL = sql.with_ctes(sql.RECEIPTS) + f"""
+SELECT min(receipt_oid) AS receipt_oid, count(*) FILTER (WHERE arrived_at < TIMESTAMPTZ '{EARLIER_BATCH_BEFORE}') AS stored_rows,
+       count(*) FILTER (WHERE arrived_at >= TIMESTAMPTZ '{EARLIER_BATCH_BEFORE}') AS batch_rows
+FROM receipts WHERE receipt_oid IS NOT NULL GROUP BY {sql.fold('receipt_oid')} HAVING count(*) > 1 AND batch_rows > 0
+"""

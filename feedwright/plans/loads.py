@@ -41,6 +41,7 @@ from feedwright.sources.feeds import RECEIPTS as RECEIPT_FEED
 from feedwright.sources.feeds import USERS as USER_FEED
 from feedwright.sources.feeds import Feeds
 from feedwright.sources.store import APPEND, REPLACE, TableStore
+from feedwright.sources.stored_keys import key_counts, stored_matches
 
 LINES = "_lines"
 # Dates of a user that do not convert: they block the users load, but are no entries of the cast report.
@@ -323,18 +324,16 @@ def scan_tables(store: TableStore) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental receipts
 
-def receipt_collisions(stored_rows: DataFrame, batch_rows: DataFrame) -> DataFrame:
+STORED_RECEIPT_KEYS = "receipts_keys"
+
+
+def receipt_collisions(store: TableStore, batch_rows: DataFrame) -> DataFrame:
     """Receipt ids (folded, non-null) held more than once among stored plus batch
     rows and at least once in the batch: ``receipt_oid`` (smallest original
-    text), ``stored_rows``, ``batch_rows``."""
-    both = (stored_rows.select("receipt_oid", F.lit(True).alias("_stored"))
-            .unionByName(batch_rows.select("receipt_oid", F.lit(False).alias("_stored")))
-            .filter(F.col("receipt_oid").isNotNull()))
-    # Rows per spelling and side first (a hash aggregate); only spellings meet to pick the smallest.
-    spelled = both.groupBy("receipt_oid").agg(F.count_if(F.col("_stored")).alias("_s"),
-                                              F.count_if(~F.col("_stored")).alias("_b"))
-    per_id = (spelled.groupBy(F.lower(F.rtrim("receipt_oid")).alias("_k"))
-              .agg(F.min("receipt_oid").alias("receipt_oid"),
-                   F.sum("_s").alias("stored_rows"), F.sum("_b").alias("batch_rows")))
-    return (per_id.filter(((F.col("stored_rows") + F.col("batch_rows")) > 1) & (F.col("batch_rows") > 0))
-            .select("receipt_oid", "stored_rows", "batch_rows"))
+    text), ``stored_rows``, ``batch_rows``. Reads the stored keys, not the stored rows."""
+    batch = key_counts(batch_rows, "receipt_oid")
+    stored = (stored_matches(store, STORED_RECEIPT_KEYS, batch).groupBy("key")
+              .agg(F.min("shown").alias("_shown"), F.sum("rows").alias("stored_rows")))
+    both = batch.join(stored, "key", "left").withColumn("stored_rows", F.coalesce("stored_rows", F.lit(0)))
+    return (both.filter(F.col("stored_rows") + F.col("rows") > 1)
+            .select(F.least("shown", "_shown").alias("receipt_oid"), "stored_rows", F.col("rows").alias("batch_rows")))

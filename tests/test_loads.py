@@ -6,7 +6,9 @@ from datetime import datetime
 
 from feeds import BRANDS, RECEIPTS, USERS, write_feeds
 from feedwright.plans import checks, jobs, lines, receipts
+from feedwright.plans.loads import STORED_RECEIPT_KEYS, receipt_collisions
 from feedwright.sources.store import TableStore
+from feedwright.sources.stored_keys import stored_matches, write_keys
 
 FAR = RECEIPTS[3].replace('"createDate":{"$date":1609687531000}', '"createDate":{"$date":9999999999999999}')
 
@@ -73,6 +75,24 @@ def test_a_later_batch_meets_the_stored_rows(spark):
     assert store.read("receipts", schema).count() == 5
 
 
+def test_stored_keys_meet_a_batch_where_they_lie(spark):
+    store = TableStore.default(spark, "keys")
+    rows = lambda *ids: spark.createDataFrame([(i,) for i in ids], "receipt_oid string")
+    for ids in (("a", "A ", "b"), ("a", "c", None)):
+        store.publish({STORED_RECEIPT_KEYS: ("append", [write_keys(store, STORED_RECEIPT_KEYS, rows(*ids), "receipt_oid")])})
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = receipt_collisions(store, rows("A", "b", "d", "e", "E", None, None))
+        assert {tuple(r) for r in found.collect()} == {("A", 3, 1), ("b", 1, 1), ("E", 0, 2)}
+        joined = stored_matches(store, STORED_RECEIPT_KEYS, rows("a").toDF("key"))
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Only the batch is exchanged, once for each of the two stored versions.
+    assert plan.count("Bucketed: true") == 2 and plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") <= 2
+
+
 def test_a_feed_without_valid_lines_is_still_reported(spark):
     got = lines.approx_distinct_keys(spark, write_feeds(spark, brands=["42"])).collect()
     assert {r.feed: r.valid_lines for r in got} == {"users": 3, "brands": 0, "receipts": 4}
