@@ -94,7 +94,10 @@ def test_near_duplicates(docs, nothing, texts):
     assert near_dedup.near_duplicates(nothing).isEmpty()
 
 
-def test_near_duplicates_within_a_template(spark):
+@pytest.mark.parametrize("block, depth", [(2000, 5), (150, 5), (150, 0)], ids=["whole lists", "split lists", "pairs of blocks"])
+def test_near_duplicates_within_a_template(spark, monkeypatch, block, depth):
+    monkeypatch.setattr(near_dedup, "BLOCK_MEMBERS", block)
+    monkeypatch.setattr(near_dedup, "DEPTH", depth)
     # Made-up texts: all share a template but for nine words, and 150 of them have a near copy.
     draw = random.Random(1)
 
