@@ -133,6 +133,7 @@ ITEMS = f"""item_lists AS (
          {scalar('item', '$.brandCode', False)} AS brand_code,
          {scalar('item', '$.description', False)} AS description,
          {decimal(scalar('item', '$.finalPrice', False), 10, 2)} AS final_price,
+         {decimal(scalar('item', '$.itemPrice', False), 10, 2)} AS item_price,
          {whole(scalar('item', '$.quantityPurchased', False), 'INTEGER')} AS quantity,
          {scalar('item', '$.needsFetchReviewReason', False)} AS review_reason,
          substr({scalar('item', '$.userFlaggedBarcode', False)}, 1, 20) AS flagged_barcode
