@@ -135,19 +135,24 @@ def suffix_order(text: np.ndarray, spans: np.ndarray, depth: int) -> tuple[np.nd
     ``spans`` holds the end of each byte's span; a suffix ends with its span, and no span
     is longer than ``depth``. Equal suffixes stay in order of position. Larsson-
     Sadakane refinement: suffixes sorted by h bytes are sorted by 2h through the ranks h
-    further on, and only groups that are still unsorted take part.
+    further on, and only groups that are still unsorted take part. Positions have 32 bits:
+    a shard is far below 2 GB.
     """
     n = len(text)
-    at, keys = np.arange(n), np.zeros(n, np.uint64)
+    at, keys = np.arange(n, dtype=np.int32), np.zeros(n, np.uint64)
     for i in range(7):  # seven bytes, each plus one, so that an end sorts before any byte
         byte = np.zeros(n, np.uint64)
         byte[:n - i] = text[i:].astype(np.uint64) + np.uint64(1)
         byte[at + i >= spans] = 0
-        keys = keys * np.uint64(257) + byte
-    order = np.argsort(keys, kind="stable")
-    starts = np.append(True, keys[order][1:] != keys[order][:-1]) if n else np.zeros(0, bool)
-    rank = np.zeros(n, np.int64)
-    rank[order] = np.maximum.accumulate(np.where(starts, np.arange(n), 0)) + 1
+        keys *= np.uint64(257)
+        keys += byte
+        del byte
+    order = np.argsort(keys, kind="stable").astype(np.int32)
+    keys = keys[order]
+    starts = np.append(True, keys[1:] != keys[:-1]) if n else np.zeros(0, bool)
+    del keys
+    rank = np.zeros(n, np.int32)
+    rank[order] = np.maximum.accumulate(np.where(starts, at, 0)) + 1
     height = 7
     while height < depth:
         ends = np.append(starts[1:], True)
@@ -157,15 +162,15 @@ def suffix_order(text: np.ndarray, spans: np.ndarray, depth: int) -> tuple[np.nd
         suffix = order[open_]
         further = suffix + height
         second = np.where(further < spans[suffix], rank[np.minimum(further, n - 1)], 0)
-        pair = rank[suffix] << 32 | second
+        pair = rank[suffix].astype(np.int64) << 32 | second
         by = np.argsort(pair, kind="stable")
         order[open_], pair = suffix[by], pair[by]
         new = np.append(True, pair[1:] != pair[:-1])
         starts[open_] = new
         rank[order[open_]] = np.maximum.accumulate(np.where(new, open_, 0)) + 1
         height *= 2
-    place = np.empty(n, np.int64)
-    place[order] = np.arange(n)
+    place = np.empty(n, np.int32)
+    place[order] = at
     return order, place
 
 
@@ -175,7 +180,7 @@ def common_prefixes(text: np.ndarray, first: np.ndarray, spans: np.ndarray, orde
     Kasai's rule, walked through all spans side by side: the next suffix of a span shares
     at least one byte less than the one before.
     """
-    n, out = len(text), np.zeros(len(text), np.int64)
+    n, out = len(text), np.zeros(len(text), np.int32)
     lane, height = first.copy(), np.zeros(len(first), np.int64)
     ends = spans[first] if len(first) else first
     while len(lane):
@@ -203,13 +208,13 @@ def equal_passages(data: np.ndarray, first: np.ndarray, last: np.ndarray, length
     last = np.minimum(first + SPAN - 1, last[run])
     size = last - first + length
     begin = np.cumsum(size) - size
-    source = np.arange(size.sum()) + np.repeat(first - begin, size)
-    text, spans = data[source], np.repeat(begin + size, size)
+    source = np.arange(size.sum(), dtype=np.int32) + np.repeat((first - begin).astype(np.int32), size)
+    text, spans = data[source], np.repeat((begin + size).astype(np.int32), size)
     order, place = suffix_order(text, spans, int(size.max()))
     shared = common_prefixes(text, begin, spans, order, place, length)
     classes = np.cumsum(shared < length)
-    passage = np.flatnonzero(np.arange(len(text)) + length <= spans)
-    return source[passage], classes[place[passage]]
+    passage = np.flatnonzero(np.arange(len(text), dtype=np.int32) + length <= spans)
+    return source[passage].astype(np.int64), classes[place[passage]]
 
 
 def _merged(ids: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
