@@ -7,10 +7,12 @@ through Spark's text sink and read back as binary files, wherever the session's
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import struct
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 import zstandard
@@ -20,6 +22,8 @@ from pyspark.sql import functions as F
 DICTIONARY_MAGIC, PADDING_MAGIC = 0x184D2A5D, 0x184D2A50
 FRAME_MAGIC = 0xFD2FB528
 ARCHIVE_BYTES = 8_000_000
+REQUIRED_HEADERS = ("warc-type", "warc-record-id", "warc-date", "content-length")
+CHECKED_DIGESTS = ("md5", "sha1", "sha256", "sha512")
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_SCHEMA = ("archive string, position long, record_id string, record_type string, target_uri string, refers_to string, "
                  "payload_digest string, payload_bytes long, payload binary, error string")
@@ -35,10 +39,10 @@ def train_dictionary(pages: DataFrame, text: str, order: str, sample: int = 300,
         return b""
 
 
-def _record(kind: str, name: str, uri: str | None, digest: str, size: int, refers_to: str | None, payload: bytes) -> bytes:
+def _record(kind: str, name: str, uri: str | None, digest: str, size: int, refers_to: str | None, payload: bytes, date: str) -> bytes:
     """One record: its headers, then the HTTP response it stands for. A revisit keeps only the HTTP headers."""
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode() + payload
-    head = [("WARC-Type", kind), ("WARC-Record-ID", f"<{name}>"), ("WARC-Payload-Digest", f"sha256:{digest}"),
+    head = [("WARC-Type", kind), ("WARC-Record-ID", f"<{name}>"), ("WARC-Date", date), ("WARC-Payload-Digest", f"sha256:{digest}"),
             ("Content-Type", "application/http; msgtype=response"), ("Content-Length", str(len(block)))]
     if uri:
         head.append(("WARC-Target-URI", re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", uri)))
@@ -47,12 +51,15 @@ def _record(kind: str, name: str, uri: str | None, digest: str, size: int, refer
     return b"WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in head).encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
-def write_archives(records: DataFrame, folder: str, dictionary: bytes = b"") -> None:
+def write_archives(records: DataFrame, folder: str, dictionary: bytes = b"", captured: datetime | None = None) -> None:
     """Write ``records`` to new archive files of a few MB each in ``folder``.
 
     Columns: ``name`` (a URI), ``uri``, ``digest``, ``size``, ``refers_to`` (NULL for a
     response, the name of the equal response for a revisit) and ``payload`` (NULL is empty).
+    ``captured`` dates the records; by default it is the time of this call.
     """
+    date = (captured or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         squeeze = zstandard.ZstdCompressor(level=3, dict_data=shared, write_content_size=True)
@@ -65,7 +72,7 @@ def write_archives(records: DataFrame, folder: str, dictionary: bytes = b"") ->
                 refers = r["refers_to"]
                 body = b"" if refers else (r["payload"] or "").encode()
                 frames.append(squeeze.compress(_record("revisit" if refers else "response", r["name"], r["uri"], r["digest"],
-                                                       r["size"], refers, body)))
+                                                       r["size"], refers, body, date)))
                 size += len(frames[-1])
                 if size >= ARCHIVE_BYTES:
                     yield close()
@@ -120,27 +127,46 @@ def _headers(block: bytes) -> tuple[str, dict[str, str], bytes] | None:
     return (first, {k.strip().lower(): v.strip() for k, _, v in pairs}, rest) if found and all(p[1] for p in pairs) else None
 
 
+def _digest_fits(payload: bytes, digest: str) -> bool:
+    """Whether ``algorithm:value``, in hexadecimal or base 32, is the payload's digest; other algorithms are not checked."""
+    algorithm, _, value = digest.partition(":")
+    if algorithm.lower() not in CHECKED_DIGESTS:
+        return True
+    found = hashlib.new(algorithm.lower(), payload, usedforsecurity=False)
+    return value.lower() == found.hexdigest() or value.upper().rstrip("=") == base64.b32encode(found.digest()).decode().rstrip("=")
+
+
 def parse_record(content: bytes) -> dict:
-    """Fields of one record, or only ``error`` when its headers, lengths or digest do not fit."""
+    """Fields of one record, or only ``error`` when a required header is missing or its lengths or digest do not fit.
+
+    ``payload_digest`` is the value without its algorithm, NULL where the record names none.
+    ``payload_bytes`` of a revisit is what its HTTP headers say, if anything.
+    """
     outer = _headers(content)
     if outer is None or not outer[0].startswith("WARC/"):
         return {"error": "record has no valid headers"}
     _, head, rest = outer
-    if not head.get("content-length", "").isdigit() or len(rest) != int(head["content-length"]) + 4 or rest[-4:] != b"\r\n\r\n":
+    missing = [name for name in REQUIRED_HEADERS if not head.get(name)]
+    if missing:
+        return {"error": f"record lacks {', '.join(missing)}"}
+    if not head["content-length"].isdigit() or len(rest) != int(head["content-length"]) + 4 or rest[-4:] != b"\r\n\r\n":
         return {"error": "content length does not fit"}
-    kind = head.get("warc-type", "")
-    out = {"record_type": kind, "record_id": head.get("warc-record-id", "").strip("<>"), "target_uri": head.get("warc-target-uri"),
+    kind, digest = head["warc-type"], head.get("warc-payload-digest")
+    out = {"record_type": kind, "record_id": head["warc-record-id"].strip("<>"), "target_uri": head.get("warc-target-uri"),
            "refers_to": head["warc-refers-to"].strip("<>") if "warc-refers-to" in head else None,
-           "payload_digest": head.get("warc-payload-digest", "").rpartition(":")[2]}
-    if kind not in ("response", "revisit"):
+           "payload_digest": digest.rpartition(":")[2] if digest else None}
+    if kind not in ("response", "revisit") or not head.get("content-type", "").startswith("application/http"):
         return out
     inner = _headers(rest[:-4])
-    if inner is None or not inner[1].get("content-length", "").isdigit():
+    if inner is None:
+        return out if kind == "revisit" else {"error": "HTTP response has no valid headers"}
+    size = inner[1].get("content-length")
+    if size is not None and not size.isdigit():
         return {"error": "HTTP response has no valid headers"}
-    out["payload_bytes"] = int(inner[1]["content-length"])
+    out["payload_bytes"] = int(size) if size else None
     if kind == "response":
-        out["payload"] = inner[2]
-        if len(inner[2]) != out["payload_bytes"] or hashlib.sha256(inner[2]).hexdigest() != out["payload_digest"]:
+        out |= {"payload": inner[2], "payload_bytes": len(inner[2])}
+        if int(size or len(inner[2])) != len(inner[2]) or not _digest_fits(inner[2], digest or ""):
             return {"error": "payload does not fit its length or digest"}
     return out
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import random
 import zlib
@@ -197,6 +198,23 @@ def test_archives_round_trip(spark, scratch):
     assert list(warc._frames(memoryview(b"\x50\x2a\x4d\x18\xff")))[0][2] == "archive is cut off"
 
 
+def _standard_record(digest: str | None, record_id: str = "<urn:uuid:1>") -> bytes:
+    # A record as other crawlers write them, made up for the test.
+    block = b"HTTP/1.1 200 OK\r\nServer: s\r\n\r\nhello"
+    head = {"WARC-Type": "response", "WARC-Record-ID": record_id, "WARC-Date": "2021-01-05T00:00:00Z", "WARC-Payload-Digest": digest,
+            "Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
+    return b"WARC/1.0\r\n" + "".join(f"{k}: {v}\r\n" for k, v in head.items() if v).encode() + b"\r\n" + block + b"\r\n\r\n"
+
+
+def test_records_of_other_crawlers():
+    sha1 = hashlib.sha1(b"hello")
+    for digest in (f"sha1:{base64.b32encode(sha1.digest()).decode()}", f"sha1:{sha1.hexdigest()}", "blake3:00", None):
+        record = warc.parse_record(_standard_record(digest))
+        assert (record.get("error"), record["payload"], record["payload_bytes"]) == (None, b"hello", 5)
+    assert warc.parse_record(_standard_record("sha1:" + "A" * 32))["error"] == "payload does not fit its length or digest"
+    assert warc.parse_record(_standard_record(None, ""))["error"] == "record lacks warc-record-id"
+
+
 def test_packing(docs, nothing, texts):
     from feedwright.llm.queries import tokenizer_json
     from tokenizers import Tokenizer
