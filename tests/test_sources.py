@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import pytest
-
 from feeds import write_feeds
 from feedwright.operators import checkpoints
 from feedwright.sources.feeds import Feeds, read_lines, stage
-from feedwright.sources.store import TableStore
+from feedwright.sources.store import TableStore, default_store_root
 
 
 def test_landed_lines_equal_staged_lines(spark):
@@ -35,6 +33,7 @@ def test_a_cluster_needs_a_shared_folder():
 
     class Session:
         sparkContext = Context()
+        conf = {"spark.sql.warehouse.dir": "hdfs://host/warehouse/"}
 
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        checkpoints.warehouse_fallback(Session(), "spark.checkpoint.dir")
+    assert checkpoints.warehouse_folder(Session()) == "hdfs://host/warehouse"
+    assert default_store_root(Session()) == "hdfs://host/warehouse/feedwright"
