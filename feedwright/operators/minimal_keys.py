@@ -46,14 +46,21 @@ def _disagreements(rows: DataFrame, width: int, sets: Sequence[int]) -> dict[int
     pairs = (agreed.groupBy("set", "at").agg(F.min("row").alias("a"), F.max("row").alias("b")).filter("a != b")
              .groupBy("set", F.pmod("at", F.lit(PAIRS)).alias("slot")).agg(F.min(F.struct("a", "b")).alias("p")).select("set", "p.*"))
     # At most PAIRS pairs for each set.
-    sides = [rows.select(F.col("row").alias(side), F.col("values").alias(f"_{side}")) for side in "ab"]
     differs: Column = sum((F.when(F.col("_a")[i] != F.col("_b")[i], F.lit(1 << i)).otherwise(F.lit(0)) for i in range(width)), F.lit(0).cast("long"))
     found: dict[int, set[int]] = {}
-    for r in sides[1].join(sides[0].join(F.broadcast(pairs.checkpoint()), "a"), "b").select("set", differs.alias("d")).distinct().collect():
+    for r in _with_values(pairs.checkpoint(), rows).select("set", differs.alias("d")).distinct().collect():
         found.setdefault(sets[r["set"]], set()).add(r["d"])
     return found
 
 
+def _with_values(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The few ``pairs`` with the values ``_a`` and ``_b`` of their rows. The pairs are sent to the rows:
+    left to its estimates, Spark may send out the whole table, through the driver's memory."""
+    for side in "ab":
+        pairs = rows.select(F.col("row").alias(side), F.col("values").alias(f"_{side}")).join(F.broadcast(pairs), side)
+    return pairs
+
+
 def minimal_keys(df: DataFrame, columns: Sequence[str]) -> list[tuple[str, ...]]:
     """All smallest subsets of ``columns`` (at most 62) on which no two different rows of ``df`` agree.
 

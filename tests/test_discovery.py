@@ -7,11 +7,13 @@ import random
 from collections import Counter
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from conftest import data_dir
 from feedwright.functions.json import parse_document
 from feedwright.operators.containment import names_in_texts
 from feedwright.operators.inventory import field_inventory
-from feedwright.operators.minimal_keys import minimal_keys, narrowed
+from feedwright.operators.minimal_keys import _with_values, minimal_keys, narrowed
 from feedwright.plans import profiles
 from feedwright.plans.history import validity_periods
 
@@ -37,6 +39,18 @@ def test_narrowing_keeps_only_smallest_sets():
     assert narrowed({0b001, 0b010}, 0b110) == {0b010, 0b101}
 
 
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pairs_are_sent_to_the_rows(spark):
+    rows = spark.range(9).select(F.col("id").alias("row"), F.array("id").alias("values"))
+    pairs = spark.range(1000).select(F.lit(0).alias("set"), (F.col("id") % 9).alias("a"), F.lit(3).cast("long").alias("b"))
+    met = _with_values(pairs, rows)
+    assert met.count() == 1000
+    assert plan(met).count("BuildRight") == 2 and "BuildLeft" not in plan(met)
+
+
 def walk(value, path, top=True):
     if isinstance(value, dict) and (value or top):
         for key, inner in value.items():
