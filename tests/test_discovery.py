@@ -79,6 +79,21 @@ def test_every_field_at_every_depth(spark):
     assert field_inventory(docs.limit(0)).isEmpty()
 
 
+def test_documents_are_searched_once_unless_deeper_than_the_first(spark):
+    for last, readings in (('{"a":2}', 1.5), ('{"a":[[{"b":[3]}]]}', 9)):
+        texts = ['{"a":1}'] * 3999 + [last]
+        seen = spark.sparkContext.accumulator(0)
+
+        def read(text):
+            seen.add(1)
+            return text
+
+        lines = spark.createDataFrame([(t,) for t in texts], "payload string").coalesce(1)
+        docs = lines.select(F.udf(read, "string")("payload").alias("payload")).select(parse_document("payload").alias("doc"))
+        assert {tuple(r) for r in field_inventory(docs).collect()} == inventory(texts)
+        assert seen.value < readings * len(texts)
+
+
 def test_inventory_of_the_exports(spark):
     folder = data_dir("odd")
     got = profiles.feed_field_inventory(spark, folder).collect()
