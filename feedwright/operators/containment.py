@@ -36,7 +36,10 @@ def names_in_texts(names: DataFrame, texts: DataFrame, least: float = 0.8) -> Da
     ranked = (parts.select("name", "parts", F.explode("parts").alias("piece")).join(common, "piece", "left").groupBy("name", "parts")
               .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "piece"))).alias("p")))
     spare = F.size("parts") - F.ceil(F.size("parts") * F.lit(least) - F.lit(1e-9)).cast("int") + 1
-    rare = ranked.select("name", F.explode(F.slice("p", F.lit(1), spare)).alias("r")).filter("r.n > 0").select("name", "r.piece")
-    pairs = held.join(rare, "piece").select("text", "name").distinct().join(parts, "name")
-    found = F.size(F.filter("parts", lambda piece: F.contains(F.col("text"), piece)))
-    return pairs.select("text", "name", (found / F.size("parts")).alias("similarity")).filter(F.col("similarity") >= least)
+    rare = ranked.select("name", "parts", F.slice("p", F.lit(1), spare)["piece"].alias("rare"))
+    met = held.join(rare.select("*", F.explode("rare").alias("piece")), "piece")
+    # A pair meets once for each rare piece in the text and counts at the first, so it is judged where it meets and never shuffled.
+    inside = lambda pieces: F.filter(pieces, lambda piece: F.contains(F.col("text"), piece))
+    similarity = F.size(inside("parts")) / F.size("parts")
+    return (met.filter(F.get(inside("rare"), F.lit(0)) == F.col("piece")).select("text", "name", similarity.alias("similarity"))
+            .filter(F.col("similarity") >= least))

@@ -121,6 +121,7 @@ def test_names_in_texts_equal_all_pairs(spark):
     expected = {(t, n, len(parts(n) & parts(t)) / len(parts(n))) for t in texts for n in names if parts(n) and len(parts(n) & parts(t)) >= 0.8 * len(parts(n))}
     got = names_in_texts(spark.createDataFrame([(n,) for n in names * 2], "name string"), spark.createDataFrame([(t,) for t in texts * 2], "text string"))
     assert sorted(map(tuple, got.collect())) == sorted(expected) and len(expected) > 20
+    assert "Exchange" not in plan(got).split("Join")[0]  # pairs are judged where they meet
 
 
 def test_one_version_is_valid_at_any_moment(spark):
