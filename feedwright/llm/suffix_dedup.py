@@ -11,11 +11,13 @@ document:
 2. Suffix arrays. The remaining runs of a shard are sorted by Larsson-Sadakane refinement, and
    Kasai's common prefixes tell equal passages. Each distinct passage leaves the shard once,
    with its smallest document.
-3. Merge. For each hash range, the passages of all shards are merged by binary search, which
-   gives each one its smallest document in the corpus.
+3. Merge. For each range, the passages of all shards are merged by binary search, which gives
+   each one its smallest document in the corpus. Passages are dealt by their anchor, so that
+   neighbours stay together; those of frequent anchors are dealt by their own hash.
 
 What the steps exchange is packed per shard and range, and reduced within the shard first, so
-a passage that most documents share costs one entry per shard. Anchors that a sample of the
+a passage that most documents share costs one entry per shard. Replies are packed per range too, and
+then become one row per document. Anchors that a sample of the
 documents finds frequent skip the grouping by anchor and go straight to the second step; this
 decides only the way, not the result.
 """
@@ -38,11 +40,12 @@ GRAM = 24
 # Text bytes whose anchors meet in one task.
 RANGE_BYTES = 24_000_000
 # Text bytes whose open passages meet in one task; they are far fewer.
-MERGE_BYTES = 90_000_000
+MERGE_BYTES = 30_000_000
 # Passages per span of a suffix array; longer runs are cut.
 SPAN = 63
 SAMPLED, FREQUENT = 5_000, 0.004
 PACKED = "bucket long, asked boolean, docs array<long>, counts array<int>, data binary"
+PASSAGES = PACKED + ", steps binary"
 _STEPS = {1: 0xD6E8FEB86659FD93, 2: 0xA0761D6478BD642F, 4: 0xE7037ED1A0B428DB}
 
 
@@ -92,6 +95,23 @@ def _pack(buckets: np.ndarray, ids: np.ndarray, items: np.ndarray, asked: bool)
                                       ["bucket", "asked", "docs", "counts", "data"])
 
 
+def _pack_passages(buckets: np.ndarray, ids: np.ndarray, hashes: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
+    """Packed hashes of passages, and the step from each start to the next: mostly one, which compresses to almost nothing."""
+    packed = _pack(buckets, ids, _columns(hashes, 7), True)
+    order = np.argsort(buckets, kind="stable")
+    ends = _run_ends(buckets[order])
+    steps = np.diff(start[order], prepend=0)
+    steps[ends[:-1]] = start[order][ends[:-1]]
+    return packed.append_column("steps", _binary(ends, steps.astype(np.int32)))
+
+
+def _starts(column: pa.ChunkedArray) -> np.ndarray:
+    """The starts of all passages in packed rows."""
+    data, offsets = flat(pa.concat_arrays(column.chunks)) if column.num_chunks else (np.zeros(0, np.uint8), np.zeros(1, np.int64))
+    reached = np.append(0, np.cumsum(np.frombuffer(data.tobytes(), np.int32), dtype=np.int64))
+    return reached[1:] - np.repeat(reached[offsets[:-1] // 4], np.diff(offsets) // 4)
+
+
 def _unpack(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Document and bytes of every item in packed rows."""
     ids = pc.list_flatten(table.column("docs")).to_numpy()
@@ -230,11 +250,16 @@ def _merged(ids: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.nda
     return ids[at], np.stack([first[at], reach[np.append(at[1:], len(ids)) - 1]], axis=1)
 
 
-def _list_items(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Row and value of the 64-bit items in a column of lists of binaries."""
-    parents = pc.list_parent_indices(column).to_numpy(zero_copy_only=False)
-    data, offsets = flat(pc.list_flatten(column))
-    return np.repeat(parents, np.diff(offsets) // 8), np.frombuffer(data.tobytes(), np.uint64)
+def _items(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Value and row of the 64-bit items in a column of binaries."""
+    data, offsets = flat(column)
+    return np.frombuffer(data.tobytes(), np.uint64), np.repeat(np.arange(len(column)), np.diff(offsets) // 8)
+
+
+def _by_document(ids: np.ndarray, items: np.ndarray, documents: np.ndarray) -> pa.Array:
+    """All items of each of the sorted ``documents``, one binary value each."""
+    order = np.argsort(ids, kind="stable")
+    return _binary(np.searchsorted(ids[order], documents, "right"), items[order])
 
 
 def _of_rows(keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -283,7 +308,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, doc_id: str = "d
                 again = ids > _first_of_equals(keys, ids)
                 yield _pack(((anchors >> np.uint64(40)) % np.uint64(ranges))[~again], ids[~again],
                             np.concatenate([_columns(anchor[~again], 4), _columns(whole[~again], 5)], axis=1), True)
-                yield _pack(ids[again].astype(np.uint64) % np.uint64(ranges), ids[again], _columns(keys[again], 8), False)
+                yield _pack(mix(ids[again].astype(np.uint64)) % np.uint64(ranges), ids[again], _columns(keys[again], 8), False)
 
     def settle(table: pa.Table) -> pa.Table:
         """Screen, receiving side: runs that an earlier document holds whole, and runs whose anchor has several strings."""
@@ -302,12 +327,14 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, doc_id: str = "d
             again = ids > _first_of_equals(keys, ids)
             held.append((ids[again | differ], keys[again | differ], ~again[again | differ]))
         ids, keys, open_ = (np.concatenate(v) for v in zip(*held))
-        order = np.lexsort((open_, ids))
-        ids, keys, open_ = ids[order], keys[order], open_[order]
-        ends = np.flatnonzero(np.append((ids[1:] != ids[:-1]) | (open_[1:] != open_[:-1]), True)) + 1 if len(ids) else ids
-        values, is_open = _binary(ends, keys), pa.array(open_[ends - 1] if len(ids) else open_)
-        none = pa.scalar(None, pa.binary())
-        return pa.table({"id": ids[ends - 1] if len(ids) else ids, "held": pc.if_else(is_open, none, values), "open": pc.if_else(is_open, values, none)})
+        return pa.Table.from_batches([_pack(mix(ids[some].astype(np.uint64)) % np.uint64(ranges), ids[some], _columns(keys[some], 8), asked)
+                                      for some, asked in ((~open_, False), (open_, True))])
+
+    def replies_of(table: pa.Table) -> pa.Table:
+        """One row per document, with its held and its open runs from all ranges."""
+        held, open_ = _unpack(table.filter(pc.invert(table.column("asked"))), 8), _unpack(table.filter(table.column("asked")), 8)
+        documents = np.unique(np.append(held[0], open_[0]))
+        return pa.table({"id": documents, "held": _by_document(*held, documents), "open": _by_document(*open_, documents)})
 
     def sort_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Suffix arrays of the open runs of each shard."""
@@ -317,7 +344,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, doc_id: str = "d
                 all_ids = part.column("id").to_numpy()
                 first, last, anchors, rows = anchor_runs(data, offsets, length)
                 keys = _of_rows(_key(*_run_keys(data, first, last, anchors, length)), rows)
-                find = lambda name: np.isin(keys, _of_rows(*_list_items(part.column(name))[::-1]))
+                find = lambda name: np.isin(keys, _of_rows(*_items(part.column(name))))
                 gone, open_ = find("held"), find("open") | np.isin(anchors, frequent)
                 open_ &= ~gone
                 ranges_of = [(rows[gone], first[gone], last[gone] + length)]
@@ -328,22 +355,32 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, doc_id: str = "d
                     ranges_of.append((row[again], start[again], start[again] + length))
                     row, start = row[~again], start[~again]
                     hashes = span_hashes(data, start, start + length)
-                    yield _pack(hashes % np.uint64(merges), all_ids[row],
-                                np.concatenate([_columns(hashes >> np.uint64(8), 7), _columns(start - offsets[row], 4)], axis=1), True)
+                    anchor = anchors[open_][np.searchsorted(first[open_], start, "right") - 1]
+                    dealt = np.where(np.isin(anchor, frequent), hashes, mix(anchor)) % np.uint64(merges)
+                    yield _pack_passages(dealt, all_ids[row], hashes >> np.uint64(8), start - offsets[row])
                 row, first, end = (np.concatenate(v) for v in zip(*ranges_of))
                 ids, spans = _merged(all_ids[row], first - offsets[row], end - offsets[row])
-                yield _pack(ids.astype(np.uint64) % np.uint64(merges), ids, spans, False)
+                packed = _pack(mix(ids.astype(np.uint64)) % np.uint64(merges), ids, spans, False)
+                yield packed.append_column("steps", pa.nulls(len(packed), pa.binary()))
 
     def merge(table: pa.Table) -> pa.Table:
-        """Passages of one hash range from all shards: what an earlier document holds is removed."""
-        ids, items = _unpack(table.filter(table.column("asked")), 11)
-        again = ids > _first_of_equals(_wide(items[:, :7]), ids)
-        ids, start = ids[again], _wide(items[again, 7:]).astype(np.int64)
+        """Passages of one range from all shards: what an earlier document holds is removed."""
+        asked = table.filter(table.column("asked"))
+        ids, hashes = _unpack(asked, 7)
+        again = ids > _first_of_equals(_wide(hashes), ids)
+        ids, start = ids[again], _starts(asked.column("steps"))[again]
         local, spans = _unpack(table.filter(pc.invert(table.column("asked"))), 16)
         spans = np.ascontiguousarray(spans).view(np.int64)
         ids, spans = _merged(np.append(ids, local), np.append(start, spans[:, 0]), np.append(start + length, spans[:, 1]))
-        ends = _run_ends(ids)
-        return pa.table({"id": ids[ends - 1] if len(ids) else ids, "spans": _binary(ends, spans)})
+        return pa.Table.from_batches([_pack(mix(ids.astype(np.uint64)) % np.uint64(merges), ids, spans, False)])
+
+    def spans_of(table: pa.Table) -> pa.Table:
+        """One row per document, with its removed byte ranges from all ranges."""
+        ids, spans = _unpack(table, 16)
+        spans = np.ascontiguousarray(spans).view(np.int64)
+        ids, spans = _merged(ids, spans[:, 0], spans[:, 1])
+        documents = np.unique(ids)
+        return pa.table({"id": documents, "spans": _by_document(ids, spans, documents)})
 
     fields = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
@@ -353,8 +390,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, doc_id: str = "d
                 out = []
                 for key, value, found in zip(part.column("id").to_pylist(), part.column("text"), part.column("spans").to_pylist()):
                     value = (value.as_py() or "").encode()
-                    spans = np.frombuffer(b"".join(found or []), np.int64).reshape(-1, 2)
-                    spans = _merged(np.zeros(len(spans), np.int64), spans[:, 0], spans[:, 1])[1].tolist()
+                    spans = np.frombuffer(found or b"", np.int64).reshape(-1, 2).tolist()
                     edges = [0, *(x for span in spans for x in span), len(value)]
                     kept = b"".join(value[a:b] for a, b in zip(edges[::2], edges[1::2]))
                     out.append((key, len(value), len(value) - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), kept, spans))
@@ -363,9 +399,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, doc_id: str = "d
                 names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept", "spans"]
                 yield pa.RecordBatch.from_arrays(arrays[:None if with_text else 5], names[:None if with_text else 5])
 
-    screened = docs.mapInArrow(ask, PACKED).groupBy("bucket").applyInArrow(settle, "id long, held binary, open binary")
-    replies = screened.groupBy("id").agg(F.collect_list("held").alias("held"), F.collect_list("open").alias("open"))
-    sorted_ = docs.join(replies, "id", "left").mapInArrow(sort_passages, PACKED)
-    removed = (sorted_.groupBy("bucket").applyInArrow(merge, "id long, spans binary")
-               .groupBy("id").agg(F.collect_list("spans").alias("spans")))
+    replies = (docs.mapInArrow(ask, PACKED).groupBy("bucket").applyInArrow(settle, PACKED)
+               .groupBy("bucket").applyInArrow(replies_of, "id long, held binary, open binary"))
+    removed = (docs.join(replies, "id", "left").mapInArrow(sort_passages, PASSAGES).groupBy("bucket").applyInArrow(merge, PACKED)
+               .groupBy("bucket").applyInArrow(spans_of, "id long, spans binary"))
     return docs.join(removed, "id", "left").mapInArrow(cut, fields + (", kept binary, spans array<array<long>>" if with_text else ""))

@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,6 +96,23 @@ def test_near_duplicates(docs, nothing, texts):
     assert near_dedup.near_duplicates(nothing).isEmpty()
 
 
+def test_repeated_passages_over_many_ranges(docs, monkeypatch):
+    columns = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    whole = sorted(suffix_dedup.remove_repeated_passages(docs).select(columns).collect())
+    monkeypatch.setattr(suffix_dedup, "RANGE_BYTES", 3_000)
+    monkeypatch.setattr(suffix_dedup, "MERGE_BYTES", 2_000)
+    assert sorted(suffix_dedup.remove_repeated_passages(docs).select(columns).collect()) == whole
+
+
+def test_starts_of_neighbouring_passages_take_little_space():
+    start = np.concatenate([np.arange(900, 5000), np.arange(7, 4000)])
+    ids = np.repeat([3, 8], [4100, 3993])
+    packed = suffix_dedup._pack_passages(start.astype(np.uint64) // 2000 % 2, ids, np.zeros(len(start), np.uint64), start)
+    table = pa.Table.from_batches([packed])
+    assert sorted(zip(suffix_dedup._unpack(table, 7)[0], suffix_dedup._starts(table.column("steps")))) == sorted(zip(ids, start))
+    assert len(zlib.compress(b"".join(table.column("steps").to_pylist()))) < len(start) / 10
+
+
 @pytest.mark.parametrize("block, depth", [(2000, 5), (150, 5), (150, 0)], ids=["whole lists", "split lists", "pairs of blocks"])
 def test_near_duplicates_within_a_template(spark, monkeypatch, block, depth):
     monkeypatch.setattr(near_dedup, "BLOCK_MEMBERS", block)
