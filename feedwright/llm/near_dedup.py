@@ -1,19 +1,21 @@
-"""Near-duplicate detection by an inverted join over MinHash signature coordinates.
+"""Near-duplicate detection by an inverted join over MinHash signatures, completed through rare shingles.
 
 Each distinct set of word shingles gets a signature of ``COORDINATES`` values; a coordinate
 joins the minima of four hash functions, so texts that merely share a passage or common
-phrases seldom agree in one, and long posting lists hold real groups of copies. Sets are posted under their coordinate values. Two sets that agree in
-at least ``MATCHES`` coordinates must meet in one of the first ``COORDINATES - MATCHES + 1``,
-so only that prefix is posted; the other coordinates are skipped there and counted when a
-pair has met. Pairs above the match threshold are confirmed on the full shingle sets, and
-confirmed links are joined into components.
-
-Short posting lists are compared pair by pair. The members of a long one first meet its hub,
-which joins up groups of close copies. Where a long list still holds several components, all its
-members are compared on their full sets inside one task, which returns only the links that join
-components. Such a list is bounded in members and shingles: a larger one is posted again
-under its key and further coordinates, which gives shorter lists of more similar sets. One that
-stays too large after ``DEPTH`` such steps is cut into blocks, and every two of them meet in a task.
+phrases seldom agree in one, and long posting lists hold real groups of copies. Sets are posted
+under their coordinate values. Nearly all linked sets agree in at least ``MATCHES`` coordinates and
+so meet in one of the first ``COORDINATES - MATCHES + 1``; only that prefix is posted, the other
+coordinates are counted when a pair has met. Short posting lists are compared pair by pair; the members
+of a long one meet its hub. Very long ones that still hold several components are posted again under
+their key and further coordinates, ``DEPTH`` times at most. Pairs above the match threshold are
+confirmed on the full shingle sets, and confirmed links are joined into components.
+
+Signatures can miss a link. So every set is also posted under its rarest shingles, as many as
+it may lack in a linked set and one more: two linked sets always share one of them. Only sets of
+different components are compared there. Pairs from short lists need as many common rare
+shingles as the threshold implies before their full sets are confirmed. Long lists whose smallest component
+is the same are compared together inside one task, which returns only the links that join components;
+above ``BLOCK_MEMBERS`` or ``BLOCK_SHINGLES`` they are cut into blocks, and every two of them meet in a task.
 """
 
 from __future__ import annotations
@@ -24,8 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
+from feedwright.llm.suffix_dedup import PACKED, _columns, _pack, _run_ends, _unpack, _wide
 from feedwright.llm.textbytes import (
-    LOWER_CODES, flat, mix, rows_of_bytes, span_hashes, window_hashes, with_text_columns, word_spans)
+    LOWER_CODES, flat, mix, rows_of_bytes, slices, span_hashes, window_hashes, with_text_columns, word_spans)
 from feedwright.operators.checkpoints import ensure_checkpoint_dir, release_unused
 from feedwright.operators.components import components_of_pairs
 
@@ -34,8 +37,15 @@ COORDINATES, MINIMA, MATCHES = 24, 4, 2
 SHORT_LIST = 24
 # Members and shingles that one task compares at once.
 BLOCK_MEMBERS, BLOCK_SHINGLES = 2000, 2_000_000
-# A larger list is split by each of this many coordinates that follow its own, and this often.
+# A larger posting list is split by each of this many coordinates that follow its own, and this often.
 SPLITS, DEPTH = 3, 5
+# Shingles of sets whose rare shingles meet in one task.
+RANGE_SHINGLES = 8_000_000
+# Documents from which the frequency of shingles is learnt, and how many levels of it are kept. This decides
+# which shingles are taken as rare, and so the length of lists, not the result.
+SAMPLED, LEVELS = 20_000, 2**22
+# Ids up to this number are sent to every task.
+FEW_IDS = 1_000_000
 _FACTORS = np.random.default_rng(3).integers(1, 2**63, COORDINATES * MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -61,8 +71,40 @@ def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return (found >> np.uint64(52)).astype(np.int64), found & np.uint64(2**52 - 1)
 
 
-def _sketch(column: pa.Array, width: int) -> list:
-    """Set size, two sums that identify the set, and the signature of each text."""
+def _frequency_levels(docs: DataFrame, width: int) -> np.ndarray:
+    """How frequent a sample finds shingles, on a logarithmic scale, by the last bits of their hashes."""
+    def shingles(batches):
+        for batch in batches:
+            for part in slices(batch, "text"):
+                yield pa.RecordBatch.from_arrays([pa.array(shingle_sets(part.column("text"), width)[1].view(np.int64))], ["value"])
+
+    count = docs.count()
+    share = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1e6 * min(1, SAMPLED / max(count, 1)))
+    found = (docs.filter(share).select("text").mapInArrow(shingles, "value long").groupBy("value").count().filter("count > 1")
+             .groupBy(F.pmod("value", F.lit(LEVELS)).alias("at")).agg(F.max("count").alias("count")).toArrow())
+    levels = np.zeros(LEVELS, np.uint8)
+    levels[found.column("at").to_numpy()] = 16 * np.log2(found.column("count").to_numpy())
+    return levels
+
+
+def _least_common(size, percent: int):
+    """Shingles that a set of ``size`` has in common with any linked set, at least."""
+    return -(-size * percent // 100)
+
+
+def _rare_shingles(rows: np.ndarray, values: np.ndarray, size: np.ndarray, levels: np.ndarray, percent: int) -> list[bytes]:
+    """The rarest shingles of each set, 40 bits each; linked sets have at least one in common."""
+    level = levels[(values % np.uint64(LEVELS)).astype(np.int64)].astype(np.uint64)
+    ranked = np.sort(rows.astype(np.uint64) << np.uint64(52) | level << np.uint64(44) | values >> np.uint64(8))
+    most = np.where(size > 0, size - _least_common(size, percent) + 1, 0)
+    ends, first = np.cumsum(most), np.cumsum(size) - size
+    chosen = np.arange(most.sum()) + np.repeat(first - ends + most, most)
+    packed = _columns(ranked[chosen] >> np.uint64(4), 5)
+    return [packed[i:j].tobytes() for i, j in zip(ends - most, ends)]
+
+
+def _sketch(column: pa.Array, width: int, levels: np.ndarray, percent: int) -> list:
+    """Set size, two sums that identify the set, the signature and the rarest shingles of each text."""
     rows, values = shingle_sets(column, width)
     n = len(column)
     size = np.bincount(rows, minlength=n).astype(np.int64)
@@ -79,7 +121,8 @@ def _sketch(column: pa.Array, width: int) -> list:
             for factor in _FACTORS[i * MINIMA:(i + 1) * MINIMA]:
                 joined = mix(joined + np.minimum.reduceat((spread * factor) >> np.uint64(32), at))
             signature[some, i] = joined
-    return [size, *identity.view(np.int64), [list(s) if k else [] for s, k in zip(signature.view(np.int64), size)]]
+    return [size, *identity.view(np.int64), [list(s) if k else [] for s, k in zip(signature.view(np.int64), size)],
+            _rare_shingles(rows, values, size, levels, percent)]
 
 
 def _candidates(posted: DataFrame) -> DataFrame:
@@ -97,18 +140,9 @@ def _candidates(posted: DataFrame) -> DataFrame:
     return far.unionByName(near).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
-def _labelled(posted: DataFrame, components: DataFrame) -> DataFrame:
-    """``posted`` with each member's present component."""
-    return posted.drop("comp").join(components, "id", "left").withColumn("comp", F.coalesce("component", "id")).drop("component")
-
-
-def _open_lists(posted: DataFrame) -> DataFrame:
-    """Members of long lists with several components, and the ``blocks`` that each list needs."""
-    lists = (posted.groupBy("key").agg(F.count("*").alias("members"), F.sum("n").alias("shingles"),
-                                       F.min("comp").alias("lo"), F.max("comp").alias("hi"))
-             .filter((F.col("members") > SHORT_LIST) & (F.col("lo") != F.col("hi")))
-             .select("key", F.ceil(F.greatest(F.col("members") / BLOCK_MEMBERS, F.col("shingles") / BLOCK_SHINGLES)).alias("blocks")))
-    return posted.join(lists, "key")
+def _labelled(sets: DataFrame, components: DataFrame) -> DataFrame:
+    """``sets`` with each one's present component, ``comp``."""
+    return sets.drop("comp").join(components, "id", "left").withColumn("comp", F.coalesce("component", "id")).drop("component")
 
 
 def _split_lists(large: DataFrame, signatures: DataFrame) -> DataFrame:
@@ -119,6 +153,47 @@ def _split_lists(large: DataFrame, signatures: DataFrame) -> DataFrame:
             .select("id", "n", "comp", "f.at", F.xxhash64("key", "f.value").alias("key")))
 
 
+def _shared_rare(sets: DataFrame, ranges: int) -> DataFrame:
+    """``id`` and ``key`` of the rare shingles that several of the ``sets`` hold."""
+    def send(batches):
+        for batch in batches:
+            data, offsets = flat(batch.column("rare"))
+            keys = _wide(data.reshape(-1, 5))
+            ids = np.repeat(batch.column("id").to_numpy(), np.diff(offsets) // 5)
+            yield _pack(keys % np.uint64(ranges), ids, _columns(keys, 5), True)
+
+    def meet(table: pa.Table) -> pa.Table:
+        ids, keys = _unpack(table, 5)
+        keys = _wide(keys)
+        order = np.argsort(keys, kind="stable")
+        size = np.diff(_run_ends(keys[order]), prepend=0)
+        shared = order[np.repeat(size > 1, size)]
+        return pa.table({"id": ids[shared], "key": keys[shared].view(np.int64)})
+
+    return sets.select("id", "rare").mapInArrow(send, PACKED).groupBy("bucket").applyInArrow(meet, "id long, key long")
+
+
+def _open_lists(posted: DataFrame) -> DataFrame:
+    """Members of lists with several components, with each list's number of ``members``, smallest component ``lo`` and the ``blocks`` it needs."""
+    lists = (posted.groupBy("key").agg(F.count("*").alias("members"), F.sum("n").alias("shingles"),
+                                       F.min("comp").alias("lo"), F.max("comp").alias("hi"))
+             .filter(F.col("lo") != F.col("hi"))
+             .select("key", "members", "lo", F.ceil(F.greatest(F.col("members") / BLOCK_MEMBERS, F.col("shingles") / BLOCK_SHINGLES)).alias("blocks")))
+    return posted.join(lists, "key")
+
+
+def _close_pairs(posted: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a < b`` of different components with enough common rare shingles to be linked.
+
+    Beyond its rare ones, a set has one shingle less than any linked set shares with it."""
+    other = posted.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("comp").alias("c"))
+    rest = F.ceil(F.greatest("n", "m") * percent / 100) - 1
+    return (posted.withColumnRenamed("id", "a").join(other, "key").filter((F.col("a") < F.col("b")) & (F.col("comp") != F.col("c")))
+            .filter(100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
+            .groupBy("a", "b", "n", "m").agg(F.count("*").alias("common"))
+            .filter((F.col("common") + rest) * (100 + percent) >= percent * (F.col("n") + F.col("m"))).select("a", "b"))
+
+
 def _full_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     """``id`` and ``set`` (40 bits of each shingle's hash) of the documents in ``ids``."""
     def sets(column: pa.Array) -> list:
@@ -200,17 +275,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, doc_id:
     ensure_checkpoint_dir(spark)
     docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     fields = [StructField("n", LongType()), StructField("s1", LongType()), StructField("s2", LongType()),
-              StructField("signature", ArrayType(LongType()))]
-    sketches = with_text_columns(docs, "text", fields, lambda c: _sketch(c, width)).drop("text").checkpoint()
+              StructField("signature", ArrayType(LongType())), StructField("rare", BinaryType())]
+    levels = _frequency_levels(docs, width)
+    sketches = with_text_columns(docs, "text", fields, lambda c: _sketch(c, width, levels, percent)).drop("text").checkpoint()
     # Texts with equal sets are one class; its smallest id stands for it.
     classes = (sketches.filter("n > 0").groupBy("n", "s1", "s2").agg(F.min(F.struct("id", "signature")).alias("r"))
                .select("n", "s1", "s2", "r.id", "r.signature").checkpoint())
     signatures = classes.select("id", "n", "signature")
     posted = classes.select("id", "n", F.posexplode(F.slice("signature", 1, COORDINATES - MATCHES + 1)).alias("at", "key"),
                             F.col("id").alias("comp"))
-
     links = spark.createDataFrame([], "a long, b long")
-    members = None
     for depth in range(DEPTH + 1):
         pairs = _candidates(posted)
         close = (pairs.join(signatures.select(F.col("id").alias("a"), F.col("n").alias("m"), F.col("signature").alias("x")), "a")
@@ -220,20 +294,34 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, doc_id:
         met = close.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         links = links.unionByName(_confirm(close, _full_sets(docs, met, width).checkpoint(), percent).checkpoint())
         components = components_of_pairs(links, "a", "b").withColumnRenamed("node", "id")
-        open_ = _open_lists(_labelled(posted, components)).checkpoint()
-        last = depth == DEPTH
-        fitting = open_ if last else open_.filter("blocks = 1")
-        members = fitting if members is None else members.unionByName(fitting)
-        large = open_.filter("blocks > 1")
-        if last or large.isEmpty():
+        if depth == DEPTH:
+            break
+        large = _open_lists(_labelled(posted, components)).filter("blocks > 1").checkpoint()
+        if large.isEmpty():
             break
         posted = _split_lists(large, signatures).checkpoint()
-        del pairs, close, met, open_, fitting, large
+        del pairs, close, met, large
         release_unused(spark)
-    if not members.isEmpty():
-        full = _full_sets(docs, members.select("id").distinct(), width)
-        links = links.unionByName(_links_in_lists(members, full, percent).checkpoint())
-        components = components_of_pairs(links, "a", "b").withColumnRenamed("node", "id")
+    del posted, pairs, close, met
+    release_unused(spark)
+
+    ranges = int((classes.agg(F.sum("n")).first()[0] or 0) // RANGE_SHINGLES) + 1
+    rare = _shared_rare(sketches.join(classes.select("id"), "id", "left_semi"), ranges)
+    posted = _labelled(rare.join(classes.select("id", "n"), "id"), components).checkpoint()
+    open_ = _open_lists(posted).checkpoint()
+    few = open_.filter(F.col("members") <= SHORT_LIST)
+    # Lists of one group of copies have much the same members, so each of these is sent once.
+    many = _open_lists(open_.filter(F.col("members") > SHORT_LIST).select("id", "n", "comp", F.col("lo").alias("key")).distinct()).checkpoint()
+    pairs = _close_pairs(few.select("key", "id", "n", "comp"), percent).checkpoint()
+    met = pairs.select(F.explode(F.array("a", "b")).alias("id")).unionByName(many.select("id")).distinct().checkpoint()
+    del rare, posted, open_, few
+    release_unused(spark)
+    if met.count() <= FEW_IDS:  # then the texts of all other documents need not be shuffled
+        met = F.broadcast(met)
+    full = _full_sets(docs, met, width).checkpoint()
+    missed = _confirm(pairs, full, percent).unionByName(_links_in_lists(many, full, percent)).checkpoint()
+    if not missed.isEmpty():
+        components = components_of_pairs(links.unionByName(missed), "a", "b").withColumnRenamed("node", "id")
     classes = classes.join(components, "id", "left").withColumn("id", F.coalesce("component", "id"))
     members = sketches.join(classes.select("n", "s1", "s2", F.col("id").alias("c")), ["n", "s1", "s2"], "left")
     return members.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),

@@ -136,6 +136,18 @@ def test_near_duplicates_within_a_template(spark, monkeypatch, block, depth):
     assert got == {i: i - 600 if i >= 600 else i for i in range(750)}
 
 
+def test_near_duplicates_that_signatures_miss(spark, monkeypatch):
+    # Made-up texts: 40 pairs that just meet the threshold, with signatures that never agree.
+    monkeypatch.setattr(near_dedup, "MATCHES", near_dedup.COORDINATES)
+    pairs = []
+    for i in range(40):
+        words = [f"w{i}-{j}" for j in range(3 * i + 5)]  # 3i + 4 shingles
+        pairs += [words, words + [f"more{i}-{j}" for j in range((3 * i + 4) // 4)]]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(pairs)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs, width=2).collect()}
+    assert got == {i: i - i % 2 for i in range(80)}
+
+
 def test_languages(docs, nothing, texts):
     model = language_id.fit_language_model(docs, F.col("doc_id") % 3 != 1)
     got = {r.doc_id: r for r in language_id.identify_language(docs, model).collect()}
