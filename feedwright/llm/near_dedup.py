@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
-from feedwright.llm.suffix_dedup import PACKED, _columns, _pack, _run_ends, _unpack, _wide
+from feedwright.llm.suffix_dedup import PACKED, _binary, _columns, _pack, _run_ends, _unpack, _wide
 from feedwright.llm.textbytes import (
     LOWER_CODES, flat, mix, rows_of_bytes, slices, span_hashes, window_hashes, with_text_columns, word_spans)
 from feedwright.operators.checkpoints import ensure_checkpoint_dir, release_unused
@@ -41,9 +41,9 @@ BLOCK_MEMBERS, BLOCK_SHINGLES = 2000, 2_000_000
 SPLITS, DEPTH = 3, 5
 # Shingles of sets whose rare shingles meet in one task.
 RANGE_SHINGLES = 8_000_000
-# Documents from which the frequency of shingles is learnt, and how many levels of it are kept. This decides
-# which shingles are taken as rare, and so the length of lists, not the result.
-SAMPLED, LEVELS = 20_000, 2**22
+# Counters for the frequency of shingles, and how many of them are added up together. They decide which shingles
+# are taken as rare, and so the length of lists, not the result.
+LEVELS, LEVEL_GROUP = 2**24, 2**16
 # Ids up to this number are sent to every task.
 FEW_IDS = 1_000_000
 _FACTORS = np.random.default_rng(3).integers(1, 2**63, COORDINATES * MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -72,19 +72,34 @@ def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _frequency_levels(docs: DataFrame, width: int) -> np.ndarray:
-    """How frequent a sample finds shingles, on a logarithmic scale, by the last bits of their hashes."""
-    def shingles(batches):
+    """How frequent shingles are in all documents, in 256 levels, by the last bits of their hashes.
+
+    Every level stands for about as many shingles of the texts. A task counts a shingle once for each slice of texts."""
+    def count(batches):
+        counts = np.zeros(LEVELS, np.uint8)
         for batch in batches:
             for part in slices(batch, "text"):
-                yield pa.RecordBatch.from_arrays([pa.array(shingle_sets(part.column("text"), width)[1].view(np.int64))], ["value"])
-
-    count = docs.count()
-    share = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1e6 * min(1, SAMPLED / max(count, 1)))
-    found = (docs.filter(share).select("text").mapInArrow(shingles, "value long").groupBy("value").count().filter("count > 1")
-             .groupBy(F.pmod("value", F.lit(LEVELS)).alias("at")).agg(F.max("count").alias("count")).toArrow())
-    levels = np.zeros(LEVELS, np.uint8)
-    levels[found.column("at").to_numpy()] = 16 * np.log2(found.column("count").to_numpy())
-    return levels
+                at = (shingle_sets(part.column("text"), width)[1] % np.uint64(LEVELS)).astype(np.int64)
+                counts[at] += counts[at] < 255
+        held = np.flatnonzero(counts)
+        ends = _run_ends(held // LEVEL_GROUP)
+        if len(held):
+            yield pa.RecordBatch.from_arrays([pa.array(held[ends - 1] // LEVEL_GROUP), _binary(ends, (held % LEVEL_GROUP).astype(np.uint16)),
+                                              _binary(ends, counts[held])], ["part", "at", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros(LEVEL_GROUP, np.int64)
+        for at, counts in zip(table.column("at"), table.column("counts")):
+            total[np.frombuffer(at.as_buffer(), np.uint16)] += np.frombuffer(counts.as_buffer(), np.uint8)
+        return pa.table({"part": table.column("part")[:1], "total": [np.minimum(total, 2**16 - 1).astype(np.uint16).tobytes()]})
+
+    found = (docs.select("text").mapInArrow(count, "part long, at binary, counts binary")
+             .groupBy("part").applyInArrow(add, "part long, total binary").toArrow())
+    totals = np.zeros((LEVELS // LEVEL_GROUP, LEVEL_GROUP), np.uint16)
+    for part, total in zip(found.column("part").to_pylist(), found.column("total")):
+        totals[part] = np.frombuffer(total.as_buffer(), np.uint16)
+    held = sum(np.bincount(part, minlength=2**16) for part in totals) * np.arange(2**16)
+    return (255 * (np.cumsum(held) - held) / max(held.sum(), 1)).astype(np.uint8)[totals.ravel()]
 
 
 def _least_common(size, percent: int):
@@ -202,6 +217,8 @@ def _full_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
         ends = np.searchsorted(rows, np.arange(len(column) + 1))
         return [[packed[i:j].tobytes() for i, j in zip(ends[:-1], ends[1:])]]
 
+    if ids.count() <= FEW_IDS:  # then the texts of all other documents need not be shuffled
+        ids = F.broadcast(ids)
     return with_text_columns(docs.join(ids, "id"), "text", [StructField("set", BinaryType())], sets).select("id", "set")
 
 
@@ -291,7 +308,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, doc_id:
                  .join(signatures.select(F.col("id").alias("b"), "n", F.col("signature").alias("y")), "b")
                  .filter(100 * F.least("m", "n") >= percent * F.greatest("m", "n"))  # sets of too different sizes
                  .filter(F.size(F.array_intersect("x", "y")) >= MATCHES).select("a", "b").checkpoint())
-        met = close.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        del pairs
+        release_unused(spark)
+        met = close.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
         links = links.unionByName(_confirm(close, _full_sets(docs, met, width).checkpoint(), percent).checkpoint())
         components = components_of_pairs(links, "a", "b").withColumnRenamed("node", "id")
         if depth == DEPTH:
@@ -300,9 +319,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, doc_id:
         if large.isEmpty():
             break
         posted = _split_lists(large, signatures).checkpoint()
-        del pairs, close, met, large
+        del close, met, large
         release_unused(spark)
-    del posted, pairs, close, met
+    del posted, close, met
     release_unused(spark)
 
     ranges = int((classes.agg(F.sum("n")).first()[0] or 0) // RANGE_SHINGLES) + 1
@@ -316,8 +335,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, doc_id:
     met = pairs.select(F.explode(F.array("a", "b")).alias("id")).unionByName(many.select("id")).distinct().checkpoint()
     del rare, posted, open_, few
     release_unused(spark)
-    if met.count() <= FEW_IDS:  # then the texts of all other documents need not be shuffled
-        met = F.broadcast(met)
     full = _full_sets(docs, met, width).checkpoint()
     missed = _confirm(pairs, full, percent).unionByName(_links_in_lists(many, full, percent)).checkpoint()
     if not missed.isEmpty():

@@ -148,6 +148,14 @@ def test_near_duplicates_that_signatures_miss(spark, monkeypatch):
     assert got == {i: i - i % 2 for i in range(80)}
 
 
+def test_shingles_of_few_documents_count_as_more_frequent_than_those_of_one(spark):
+    texts = [f"own{i} word{i} both{i % 20_000 if i % 20_000 < 100 else i} share" for i in range(60_000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    levels = near_dedup._frequency_levels(docs, 2)
+    level = lambda shingles: levels[(near_dedup.shingle_sets(pa.array(shingles), 2)[1] % np.uint64(near_dedup.LEVELS)).astype(np.int64)]
+    assert level([f"both{i} share" for i in range(100)]).min() > np.median(level([f"own{i} word{i}" for i in range(100)]))
+
+
 def test_languages(docs, nothing, texts):
     model = language_id.fit_language_model(docs, F.col("doc_id") % 3 != 1)
     got = {r.doc_id: r for r in language_id.identify_language(docs, model).collect()}
