@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,20 +45,52 @@ class Encoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        parts = _fragments(text)
-        known = self.known
-        new = list({p for p in parts if p not in known})
-        if new:
-            if len(known) > REMEMBERED:
-                known.clear()
-                new = list(set(parts))
-            for i in range(0, len(new), 10_000):
-                some = new[i:i + 10_000]
-                for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                    known[part] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, parts))
+        # Bytes of text that each token stands for; the byte-level vocabulary spells a byte as one character.
+        spelled = {i: len(token) for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items()}
+        spelled |= {i: len(token.content.encode()) for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.sizes = np.zeros(max(spelled, default=0) + 1, np.int64)
+        self.sizes[list(spelled)] = list(spelled.values())
+
+    def _encode_joined(self, parts: list[str]) -> bool:
+        """Learn ``parts`` from one text that joins them; False if a token crosses from one to the next."""
+        joined = "".join(parts)
+        ends = np.cumsum([len(p) for p in parts] if joined.isascii() else [len(p.encode()) for p in parts])
+        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+        reached = np.append(0, np.cumsum(self.sizes[ids]))
+        stops = np.searchsorted(reached, ends)
+        if reached[-1] != ends[-1] or (reached[stops] != ends).any():
+            return False
+        data, stops = ids.tobytes(), (4 * stops).tolist()
+        self.known.update(zip(parts, map(data.__getitem__, map(slice, [0, *stops], stops))))
+        return True
+
+    def _learn(self, new: set[str]) -> None:
+        # Words after a space can follow each other in one text, which takes far less time than a text for each.
+        words = [p for p in new if p[:1] == " " and not p[-1].isspace()]
+        alone = list(new.difference(words))
+        for i in range(0, len(words), 10_000):
+            some = words[i:i + 10_000]
+            if not self._encode_joined(some):
+                alone += some
+        for i in range(0, len(alone), 10_000):
+            some = alone[i:i + 10_000]
+            for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[part] = np.array(found.ids, "<u4").tobytes()
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text; the new fragments of all ``texts`` are encoded together."""
+        parts = [_fragments(text) for text in texts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        self._learn(set().union(*parts).difference(self.known))
+        for own in parts:
+            yield b"".join(map(self.known.__getitem__, own))
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> Encoder:
+    """One encoder for all tasks that a worker process runs, so that later ones know the words of earlier ones."""
+    return Encoder(tokenizer_json)
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, length: int, doc_id: str, text: str) -> DataFrame:
@@ -67,12 +100,13 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, length: int, doc_id: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import os
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, end = Encoder(tokenizer_json), np.array([END_ID], "<u4").tobytes()
+        encoder, end = _encoder(tokenizer_json), np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             for part in slices(batch, "text"):
                 out = []
-                for key, value in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    ids = encoder.encode(value or "") + end
+                texts = [value or "" for value in part.column("text").to_pylist()]
+                for key, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(texts)):
+                    ids += end
                     for at in range(0, len(ids), 4 * length):
                         piece = ids[at:at + 4 * length]
                         out.append((key, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))

@@ -268,6 +268,26 @@ def test_packing(docs, nothing, texts):
     assert packing.pack_documents(nothing, tokenizer_json()).isEmpty()
 
 
+def test_new_words_are_encoded_together():
+    from feedwright.llm.queries import tokenizer_json
+    draw = random.Random(1)
+    signs = [" ", " ", "  ", "\n", "\t", "\r\n", "\u00a0", "\u2003", "\x1c", "\0", "a", "b", "'s", "1", "!", "é", "日本", "😀", "<|endoftext|>"]
+    texts = ["".join(draw.choices(signs, k=draw.randrange(12))) for _ in range(3000)] + [" ".join(f"word{i}" for i in range(5000))]
+    encoder, asked = packing.Encoder(tokenizer_json()), []
+    plain = encoder.tokenizer
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counted()
+    assert list(encoder.encode(texts)) == [np.array(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    asked.clear()
+    assert len(list(encoder.encode([" ".join(f"other{i}" for i in range(5000))]))) == 1
+    assert len(asked) < 10
+
+
 def test_patterns_cover_the_demand_with_few_sequences():
     # No size is above half a sequence, so the total size alone bounds how few sequences can do.
     demand = np.random.default_rng(2).integers(0, 200, 30)
