@@ -25,6 +25,18 @@ def test_ids_are_dense_however_the_rows_are_partitioned(spark):
     assert assign_ids(df.filter("a > 99"), "id").isEmpty()
 
 
+def test_numbering_leaves_large_tables_in_place(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # every table counts as large
+    try:
+        numbered = assign_ids(spark.range(50).repartition(3), "row_id")
+        assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.row_id for r in numbered.collect()) == list(range(1, 51))
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_frequency_folds_text_and_keeps_null_group(spark):
     df = spark.createDataFrame([("AB",), ("ab ",), ("ab",), (" ab",), (None,), (None,)], "k string")
     got = {r.k: r.lines for r in key_frequency(df, ["k"]).collect()}
