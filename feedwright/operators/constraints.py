scan_loaded_tables: count repeated keys in one grouping

Symptom: before it reads the tables, scan_loaded_tables refreshes them, and each check for repeated keys sent nearly every key through two shuffles.
Evidence: the check grouped rows by spelling and then by folded key, to find the smallest spelling. The refresh only counts the keys, so that first grouping was for nothing.
Fix: unique_violations(texts=False) leaves the spellings out and groups once. The report that lists repeated keys works as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1419 -> 1405 s, shuffle 2.78 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 4.16 GB, longest task 34 -> 39 s, peak JVM execution memory of a task 302 -> 185 MB; at 6 GB of input CPU 7212 -> 5505 s, shuffle 16.94 -> 2.84 GB, spill 0.70 -> 0.00 GB, read 23.74 -> 23.73 GB, longest task 56 -> 52 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1639 -> 1300 s, shuffle 2.78 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 4.08 GB, longest task 39 -> 33 s, peak JVM execution memory of a task 302 -> 185 MB.

@@ -51,12 +51,13 @@ def length_violations(batch: DataFrame, widths: dict[str, int]) -> DataFrame:
 
 
 def unique_violations(batch: DataFrame, keys: Sequence[str], existing: DataFrame | None = None,
-                      case_sensitive: bool = False) -> DataFrame:
+                      case_sensitive: bool = False, texts: bool = True) -> DataFrame:
     """Key values held by two or more rows of ``batch`` (plus ``existing`` rows,
     when given). NULLs are equal to each other, as in a unique index.
 
     Output: ``key_1``, ``key_2`` (the smallest original texts of up to two key
-    columns, other types as text), ``rows``.
+    columns, other types as text), ``rows``. With ``texts=False`` only ``rows``,
+    for callers that count the violations: that takes one grouping instead of two.
     """
     def norm(df: DataFrame) -> DataFrame:
         cols = []
@@ -70,6 +71,8 @@ def unique_violations(batch: DataFrame, keys: Sequence[str], existing: DataFrame
     if existing is not None:
         rows = rows.unionByName(norm(existing))
     n = len(keys)
+    if not texts:
+        return rows.groupBy(*[f"_k{i}" for i in range(n)]).agg(F.count("*").alias("rows")).filter(F.col("rows") > 1)
     # Rows per spelling first (a hash aggregate); only spellings meet to pick the smallest.
     spelled = rows.groupBy(*[f"_k{i}" for i in range(n)], *[f"_o{i}" for i in range(n)]).count()
     grouped = (spelled.groupBy(*[f"_k{i}" for i in range(n)])

@@ -128,7 +128,7 @@ class Batch:
         n_required = len(spec.required)
         nulls = sum(totals["_n"][:n_required]) if n_required else 0
         widths = sum(totals["_n"][n_required:]) if spec.widths else 0
-        unique = sum(unique_violations(written, keys).count() for keys in spec.unique_keys)
+        unique = sum(unique_violations(written, keys, texts=False).count() for keys in spec.unique_keys)
         reference = 0
         if spec.parent_key is not None:
             parents = parent if parent is not None else written.sparkSession.createDataFrame(

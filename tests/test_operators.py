@@ -8,6 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from feedwright.operators.components import connected_components
+from feedwright.operators.constraints import unique_violations
 from feedwright.operators.joins import flag_matches, keys_not_in, lookup, unmatched_rows
 from feedwright.operators.keys import distinct_rows, key_frequency
 from feedwright.operators.sketches import heavy_hitters
@@ -37,6 +38,17 @@ def test_numbering_leaves_large_tables_in_place(spark):
         spark.conf.set(threshold, before)
 
 
+def test_counting_repeated_keys_takes_one_shuffle_and_finds_the_same(spark):
+    rows = [("AB", 1), ("ab ", 1), ("ab", 2), (" ab", 1), (None, 1), (None, 1), (None, None), ("", None), (" ", None), ("x", 3), ("x", 3), ("x", 3)]
+    df = spark.createDataFrame(rows, "k string, pos int")
+    for keys, want in ((["k"], [2, 3, 3, 3]), (["k", "pos"], [2, 2, 2, 3])):
+        counted = unique_violations(df, keys, texts=False)
+        assert sorted(r.rows for r in counted.collect()) == sorted(r.rows for r in unique_violations(df, keys).collect()) == want
+        plan = unique_violations(df, keys, texts=False)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+    assert unique_violations(df.filter("pos > 9"), ["k"], texts=False).isEmpty()
+
+
 def test_frequency_folds_text_and_keeps_null_group(spark):
     df = spark.createDataFrame([("AB",), ("ab ",), ("ab",), (" ab",), (None,), (None,)], "k string")
     got = {r.k: r.lines for r in key_frequency(df, ["k"]).collect()}
