@@ -97,6 +97,8 @@ class Batch:
     spark: SparkSession
     spec: TableSpec
     version: str
+    # Known once the rows were counted; a written version never changes.
+    row_count: int | None = None
 
     def rows(self) -> DataFrame:
         """The batch in the table's schema (id first)."""
@@ -106,7 +108,10 @@ class Batch:
         return self.spark.read.parquet(self.version)
 
     def count(self) -> int:
-        return self._written().count()
+        """Rows in the batch; after :meth:`checks`, which count them too, nothing is read."""
+        if self.row_count is None:
+            self.row_count = self._written().count()
+        return self.row_count
 
     def unreadable_dates(self) -> int:
         """Dates that did not convert and are not counted by :meth:`checks`."""
@@ -124,7 +129,8 @@ class Batch:
         counts = [F.count_if(F.col(c).isNull()) for c in spec.required]
         counts += [F.count_if(trimmed_length(c) > w) for c, w in spec.widths.items()]
         totals = written.agg(F.array(*counts or [F.lit(0)]).alias("_n"),
-                             F.coalesce(F.sum(CAST_ERRORS), F.lit(0)).alias("_cast")).first()
+                             F.coalesce(F.sum(CAST_ERRORS), F.lit(0)).alias("_cast"), F.count("*").alias("_rows")).first()
+        self.row_count = totals["_rows"]
         n_required = len(spec.required)
         nulls = sum(totals["_n"][:n_required]) if n_required else 0
         widths = sum(totals["_n"][n_required:]) if spec.widths else 0

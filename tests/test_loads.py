@@ -6,7 +6,8 @@ from datetime import datetime
 
 from feeds import BRANDS, RECEIPTS, USERS, write_feeds
 from feedwright.plans import checks, jobs, lines, receipts
-from feedwright.plans.loads import STORED_RECEIPT_KEYS, receipt_collisions
+from feedwright.plans.loads import STORED_RECEIPT_KEYS, receipt_collisions, stage_users
+from feedwright.sources.feeds import Feeds
 from feedwright.sources.store import TableStore
 from feedwright.sources.stored_keys import stored_matches, write_keys
 
@@ -56,6 +57,19 @@ def test_the_check_report_counts_the_listed_cast_failures(spark):
     assert report["users", "cast"] == listed == 1
 
 
+def test_a_checked_batch_knows_its_rows_without_reading_them_again(spark):
+    store, context = TableStore.default(spark, "counted"), spark.sparkContext
+    for users, rows in ((USERS, 2), (["no document"], 0)):
+        batch = stage_users(store, Feeds(spark, write_feeds(spark, users=users)))
+        assert batch.count() == rows  # not checked yet
+        batch = stage_users(store, Feeds(spark, write_feeds(spark, users=users)))
+        batch.checks()
+        context.setJobGroup(f"count-{rows}", "rows of a checked batch")
+        assert batch.count() == rows
+        assert not context.statusTracker().getJobIdsForGroup(f"count-{rows}")
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_every_column_of_loaded_rows(spark):
     feeds, store = write_feeds(spark), TableStore.default(spark, "columns")
     user = {r.user_oid: r for r in jobs.load_users(spark, feeds, store).collect()}["u1"]
